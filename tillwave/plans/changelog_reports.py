@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwave.functions.labels import day_hour_label, hour_range_label, share_label
 from tillwave.functions.time import utc_hour_of_day
 from tillwave.operators.messages import decode_changelog
+from tillwave.plans.reference_sql import decoded_changelog_sql
 from tillwave.operators.shares import share_report, with_share
 from tillwave.operators.snapshots import (
     REPORT_KEY,
@@ -149,3 +150,87 @@ def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
 def refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the day, brand, payment and hour reports once, into a fresh folder."""
     return rebuild_reports(spark, tables_dir, f"{new_work_dir(spark, 'reports')}/reports")
+
+
+# Reference SQL (DuckDB) for the reports above, over the landed totals topics.
+_ROWS = decoded_changelog_sql("rollup_messages")
+_PEAKS = f"""
+SELECT report, report_key, max(total_sales) AS total_sales
+FROM ({_ROWS}) WHERE report_key IS NOT NULL GROUP BY 1, 2
+"""
+
+DECODE_CHANGELOG_SQL = f"""
+SELECT topic, "partition", "offset", report_key, total_sales FROM ({_ROWS})
+"""
+
+BRAND_SNAPSHOT_SQL = f"""
+SELECT report_key AS productBrand, total_sales FROM ({_PEAKS}) WHERE report = 'brand'
+"""
+
+PAYMENT_SNAPSHOT_SQL = f"""
+SELECT report_key AS payment_method, total_sales FROM ({_PEAKS}) WHERE report = 'payment'
+"""
+
+DAY_SNAPSHOT_SQL = f"""
+SELECT CAST(report_key AS DATE) AS transaction_date, total_sales FROM ({_PEAKS}) WHERE report = 'day'
+"""
+
+HOUR_SNAPSHOT_SQL = f"""
+SELECT CAST(report_key AS TIMESTAMP) AS transaction_hour, total_sales
+FROM ({_PEAKS}) WHERE report = 'hour'
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+SELECT report, report_key,
+       arg_max(total_sales, ("timestamp", "partition", "offset")) AS total_sales
+FROM ({_ROWS}) WHERE report_key IS NOT NULL AND total_sales IS NOT NULL GROUP BY 1, 2
+"""
+
+STALE_PEAKS_SQL = f"""
+SELECT p.report, p.report_key, p.total_sales AS peak_total, l.total_sales AS latest_total
+FROM ({_PEAKS}) p JOIN ({LATEST_SNAPSHOT_SQL}) l USING (report, report_key)
+WHERE l.total_sales < p.total_sales
+"""
+
+
+def _share_sql(report: str, key: str) -> str:
+    return f"""
+SELECT {key}, total_sales, share,
+       CASE WHEN share IS NOT NULL THEN {key} || ' – ' || printf('%.1f', share * 100) || '%' END
+         AS share_label
+FROM (SELECT report_key AS {key}, total_sales,
+             CASE WHEN sum(total_sales) OVER () = 0 THEN NULL
+                  ELSE total_sales / sum(total_sales) OVER () END AS share
+      FROM ({_PEAKS}) WHERE report = '{report}')
+"""
+
+
+BRAND_SHARE_SQL = _share_sql("brand", "productBrand")
+PAYMENT_SHARE_SQL = _share_sql("payment", "payment_method")
+
+HOURLY_REPORT_SQL = f"""
+SELECT h AS transaction_hour, printf('%d:00 - %d:00', hour(h), hour(h) + 1) AS hour_range,
+       strftime(h, '%d %H:00') AS day_hour, total_sales
+FROM (SELECT CAST(report_key AS TIMESTAMP) AS h, total_sales FROM ({_PEAKS}) WHERE report = 'hour')
+"""
+
+GRAND_TOTAL_SQL = f"""
+SELECT r.report, (SELECT sum(total_sales) FROM ({_PEAKS}) p WHERE p.report = r.report) AS grand_total
+FROM (VALUES ('brand'), ('payment')) r(report)
+"""
+
+REFRESH_REPORTS_SQL = f"""
+SELECT report, report_key,
+       CASE report WHEN 'day' THEN report_key
+                   WHEN 'hour' THEN printf('%d:00 - %d:00', hour(CAST(report_key AS TIMESTAMP)),
+                                           hour(CAST(report_key AS TIMESTAMP)) + 1)
+                   ELSE CASE WHEN share IS NOT NULL
+                             THEN report_key || ' – ' || printf('%.1f', share * 100) || '%' END END
+         AS label,
+       total_sales, share
+FROM (SELECT report, report_key, total_sales,
+             CASE WHEN report IN ('brand', 'payment') THEN
+               CASE WHEN sum(total_sales) OVER (PARTITION BY report) = 0 THEN NULL
+                    ELSE total_sales / sum(total_sales) OVER (PARTITION BY report) END END AS share
+      FROM ({_PEAKS}))
+"""

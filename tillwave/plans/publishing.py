@@ -35,3 +35,18 @@ def publish_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = Topic(SALES_TOPIC, folder=f"{new_work_dir(spark, 'publish')}/{SALES_TOPIC}")
     publish_priced_sales(spark, tables_dir, topic)
     return topic.read(spark).select("key", "value")
+
+
+# Reference SQL (DuckDB): exact-id lookup of unpriced sales in the catalog.
+ENRICH_SALES_SQL = """
+SELECT s.transactionId, s.productId, c.productName, c.productBrand, c.productPrice,
+       s.productQuantity, c.productPrice * s.productQuantity AS totalPrice, s.customerId,
+       s.transactionDate, s.paymentMethod
+FROM unpriced_sales s JOIN product_catalog c ON s.productId = c.productId
+"""
+
+UNMATCHED_SALES_SQL = """
+SELECT s.* FROM unpriced_sales s
+WHERE s.productId IS NULL
+   OR NOT EXISTS (SELECT 1 FROM product_catalog c WHERE c.productId = s.productId)
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwave.operators import rollups
 from tillwave.operators.enrich import price_checks, with_catalog_brand
 from tillwave.operators.messages import decode_sales, encode_sales, quarantine_sales_messages
+from tillwave.plans.reference_sql import decoded_sales_sql
 
 from tillwave.session import new_work_dir
 from tillwave.sources.tables import read_table
@@ -55,3 +56,34 @@ def price_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "totalPrice", "price_differs", "total_differs")
 
 
+
+
+# Reference SQL (DuckDB) for the jobs above, over the landed message tables.
+_DECODED = decoded_sales_sql("transaction_messages", ["partition", "offset", "key", "value"])
+
+DECODE_MESSAGES_SQL = f"""
+SELECT * EXCLUDE (key, value) FROM ({_DECODED})
+"""
+
+QUARANTINE_MESSAGES_SQL = f"""
+SELECT "partition", "offset", key, value FROM ({_DECODED})
+WHERE coalesce(transactionId, productId, productName, productBrand, customerId, paymentMethod) IS NULL
+  AND productPrice IS NULL AND productQuantity IS NULL AND totalPrice IS NULL
+  AND transactionDate IS NULL
+"""
+
+REVENUE_BY_CATALOG_BRAND_SQL = f"""
+SELECT c.productBrand, sum(d.totalPrice) AS total_sales
+FROM ({_DECODED}) d LEFT JOIN product_catalog c ON d.productId = c.productId
+GROUP BY 1
+"""
+
+PRICE_MISMATCH_SQL = f"""
+SELECT * FROM (
+  SELECT d."partition", d."offset", d.productId, d.productPrice, c.productPrice AS catalog_price,
+         d.totalPrice,
+         coalesce(d.productPrice <> c.productPrice, false) AS price_differs,
+         coalesce(d.totalPrice <> d.productPrice * d.productQuantity, false) AS total_differs
+  FROM ({_DECODED}) d JOIN product_catalog c ON d.productId = c.productId)
+WHERE price_differs OR total_differs
+"""
