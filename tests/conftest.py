@@ -22,6 +22,7 @@ def spark() -> SparkSession:
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse"))
     session = builder.getOrCreate()

@@ -29,6 +29,7 @@ REPORT_TOPICS = {
     "totals_day": "day",
     "totals_hour": "hour",
     "totals_payment": "payment",
+    "totals_month": "month",
 }
 
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from tillwave.schemas import MESSAGE_SCHEMA
 
@@ -76,7 +77,13 @@ class Topic:
         if self.on_kafka:
             opts = kafka_source_options(self.bootstrap_servers, self.name, "earliest", "latest")
             return spark.read.format("kafka").options(**{**opts, **self.options}).load()
-        return self._file_reader(spark.read).parquet(self.folder).select(*MESSAGE_COLUMNS)
+        try:
+            return self._file_reader(spark.read).parquet(self.folder).select(*MESSAGE_COLUMNS)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            # Nothing was ever published to this topic.
+            return spark.createDataFrame([], MESSAGE_SCHEMA)
 
     def read_stream(self, spark: SparkSession, max_per_trigger: int | None = None) -> DataFrame:
         """The topic as a stream from its earliest message.
