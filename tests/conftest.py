@@ -45,3 +45,9 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture()
+def scratch() -> str:
+    """A new folder for one test's tables and streams."""
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")

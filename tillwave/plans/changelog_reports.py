@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwave.functions.labels import day_hour_label, hour_range_label, share_label
 from tillwave.functions.time import utc_hour_of_day
-from tillwave.operators.messages import decode_changelog
+from tillwave.operators.messages import REPORT_TOPICS, decode_changelog
 from tillwave.plans.reference_sql import decoded_changelog_sql
 from tillwave.operators.shares import share_report, with_share
 from tillwave.operators.snapshots import (
@@ -30,9 +30,17 @@ CHANGELOGS = "rollup_messages"
 REPORTS = ("day", "brand", "payment", "hour")
 
 
-def changelog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every totals message as (topic, partition, offset, timestamp, report, report_key, total_sales)."""
+def changelog_rows(spark: SparkSession, tables_dir: str,
+                   reports: tuple[str, ...] | None = None) -> DataFrame:
+    """Totals messages as (topic, partition, offset, timestamp, report, report_key, total_sales).
+
+    ``reports`` keeps only those reports' topics; the filter is on the topic
+    column, so it reaches the Parquet scan before any JSON is parsed.
+    """
     messages = read_table(spark, tables_dir, CHANGELOGS)
+    if reports is not None:
+        topics = [topic for topic, report in REPORT_TOPICS.items() if report in reports]
+        messages = messages.where(F.col("topic").isin(*topics))
     return decode_changelog(messages, keep=("topic", "partition", "offset", "timestamp"))
 
 
@@ -43,58 +51,57 @@ def decode_changelog_messages(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _peaks(spark: SparkSession, tables_dir: str, reports: tuple[str, ...] = REPORTS) -> DataFrame:
-    rows = changelog_rows(spark, tables_dir).where(F.col("report").isin(*reports))
-    return peak_totals(rows)
+    return peak_totals(changelog_rows(spark, tables_dir, reports))
 
 
-def _snapshot(spark: SparkSession, tables_dir: str, report: str, key: str) -> DataFrame:
-    return typed_snapshot(_peaks(spark, tables_dir, (report,)), report).orderBy(key)
+def _snapshot(spark: SparkSession, tables_dir: str, report: str) -> DataFrame:
+    return typed_snapshot(_peaks(spark, tables_dir, (report,)), report)
 
 
 def brand_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peak total per brand text, by brand."""
-    return _snapshot(spark, tables_dir, "brand", "productBrand")
+    return _snapshot(spark, tables_dir, "brand").orderBy("productBrand")
 
 
 def payment_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peak total per payment method text, by method."""
-    return _snapshot(spark, tables_dir, "payment", "payment_method")
+    return _snapshot(spark, tables_dir, "payment").orderBy("payment_method")
 
 
 def day_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily series: peak total per day, in date order (gaps are not filled)."""
-    return _snapshot(spark, tables_dir, "day", "transaction_date")
+    return _snapshot(spark, tables_dir, "day").orderBy("transaction_date")
 
 
 def hour_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly series: peak total per dated hour, in time order."""
-    return _snapshot(spark, tables_dir, "hour", "transaction_hour")
+    return _snapshot(spark, tables_dir, "hour").orderBy("transaction_hour")
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each key's most recent total (by broker time, partition, offset), all four reports."""
-    return latest_totals(changelog_rows(spark, tables_dir))
+    return latest_totals(changelog_rows(spark, tables_dir, REPORTS))
 
 
 def stale_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose latest total is below their peak, so the peak report overstates them."""
-    return find_stale_peaks(changelog_rows(spark, tables_dir)).select(
+    return find_stale_peaks(changelog_rows(spark, tables_dir, REPORTS)).select(
         "report", "report_key", "peak_total", "latest_total")
 
 
 def brand_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each brand's share of the brand snapshot's total, with a printable label."""
-    return share_report(brand_snapshot(spark, tables_dir), "productBrand")
+    return share_report(_snapshot(spark, tables_dir, "brand"), "productBrand")
 
 
 def payment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each payment method's share of the payment snapshot's total, with a label."""
-    return share_report(payment_snapshot(spark, tables_dir), "payment_method")
+    return share_report(_snapshot(spark, tables_dir, "payment"), "payment_method")
 
 
 def hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly totals with ``9:00 - 10:00`` and ``13 14:00`` labels, in time order."""
-    hours = hour_snapshot(spark, tables_dir)
+    hours = _snapshot(spark, tables_dir, "hour")
     hour = F.col("transaction_hour")
     return hours.select(hour, hour_range_label(utc_hour_of_day(hour)).alias("hour_range"),
                         day_hour_label(hour).alias("day_hour"), "total_sales").orderBy(hour)

@@ -24,10 +24,12 @@ from tillwave.sources.topics import Topic, land_segments
 from tillwave.streaming import processing
 from tillwave.streaming.archive import read_archive
 from tillwave.streaming.totals import (
+    DEFAULT_STATE_PARTITIONS,
     TOTALS_TOPICS,
     final_totals,
     publish_totals,
     running_totals,
+    shuffle_partitions,
     stream_fields,
 )
 from tillwave.streaming.triggers import await_all, trigger_options
@@ -117,9 +119,12 @@ def restart_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- running totals
 
-def _totals_run(spark: SparkSession, topic: Topic, rollup: rollups.Rollup, work: str,
+def run_totals(spark: SparkSession, topic: Topic, rollup: rollups.Rollup, work: str,
                 max_per_trigger: int | None = None) -> Topic:
-    """Stream ``topic`` through one running total until caught up; return its changelog topic."""
+    """Stream ``topic`` through one running total until caught up; return its changelog topic.
+
+    Rerunning with the same ``work`` folder resumes from the checkpoint there.
+    """
     sales = decode_sales(topic.read_stream(spark, max_per_trigger), fields=stream_fields(rollup))
     out = Topic(TOTALS_TOPICS[rollup.report], folder=f"{work}/topics/{TOTALS_TOPICS[rollup.report]}")
     query = publish_totals(running_totals(sales, rollup), rollup, out,
@@ -130,7 +135,7 @@ def _totals_run(spark: SparkSession, topic: Topic, rollup: rollups.Rollup, work:
 
 def _totals_stream(spark: SparkSession, tables_dir: str, rollup: rollups.Rollup) -> DataFrame:
     work = new_work_dir(spark, f"totals-{rollup.report}")
-    changelog = _totals_run(spark, landed_sales_topic(tables_dir), rollup, work)
+    changelog = run_totals(spark, landed_sales_topic(tables_dir), rollup, work)
     return final_totals(changelog.read(spark), rollup)
 
 
@@ -167,7 +172,7 @@ def late_rows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "late-rows")
     topic = replay_topic(spark, tables_dir, f"{work}/sales")
-    changelog = _totals_run(spark, topic, rollups.BY_HOUR, work, max_per_trigger=1)
+    changelog = run_totals(spark, topic, rollups.BY_HOUR, work, max_per_trigger=1)
     return final_totals(changelog.read(spark), rollups.BY_HOUR)
 
 
@@ -179,7 +184,7 @@ def restart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     changelog = None
     for publish_id, part in enumerate([(0, first), (first, REPLAY_SEGMENTS)]):
         topic = replay_topic(spark, tables_dir, topic_dir, part=part, publish_id=publish_id)
-        changelog = _totals_run(spark, topic, rollups.BY_DAY, work, max_per_trigger=1)
+        changelog = run_totals(spark, topic, rollups.BY_DAY, work, max_per_trigger=1)
     return final_totals(changelog.read(spark), rollups.BY_DAY)
 
 
@@ -208,9 +213,11 @@ def brand_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         report.write.mode("overwrite").parquet(f"{report_dir}/version={batch_id:012d}")
         current.unpersist()
 
-    query = (totals.writeStream.outputMode("complete").foreachBatch(rewrite)
-             .option("checkpointLocation", f"{work}/checkpoints/brand_report")
-             .trigger(**trigger_options(None)).queryName("brand_report").start())
+    writer = (totals.writeStream.outputMode("complete").foreachBatch(rewrite)
+              .option("checkpointLocation", f"{work}/checkpoints/brand_report")
+              .trigger(**trigger_options(None)).queryName("brand_report"))
+    with shuffle_partitions(spark, DEFAULT_STATE_PARTITIONS):
+        query = writer.start()
     await_all(spark, [query])
     report = _latest_version(spark.read.parquet(report_dir))
     return report.select("productBrand", "total_sales", "share", "share_label")

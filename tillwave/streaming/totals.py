@@ -14,7 +14,9 @@ would evict old hours and drop late sales, which the reports must not do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +36,11 @@ TOTALS_TOPICS = {
     "payment": "totals_payment",
     "month": "totals_month",
 }
+# State partitions of a running total. The keys are few (brands, methods, days,
+# hours), so a handful of state stores serve any input rate; the cluster-wide
+# shuffle partition count would instead create thousands of near-empty stores,
+# each committed on every micro-batch.
+DEFAULT_STATE_PARTITIONS = 8
 # Options for the changelog JSON: hours are written as UTC instants.
 CHANGELOG_JSON_OPTIONS = {"timeZone": "UTC"}
 
@@ -91,20 +98,42 @@ def as_changelog(totals: DataFrame, rollup: rollups.Rollup) -> DataFrame:
 
 
 def publish_totals(totals: DataFrame, rollup: rollups.Rollup, topic: Topic, checkpoint: str,
-                   interval: str | None = None, name: str | None = None) -> StreamingQuery:
+                   interval: str | None = None, name: str | None = None,
+                   state_partitions: int = DEFAULT_STATE_PARTITIONS) -> StreamingQuery:
     """Start publishing each micro-batch's updated totals to ``topic``.
 
     On Kafka this is the Kafka sink in ``update`` mode. On a folder topic each
     micro-batch is written by ``foreachBatch`` into its own sub-folder, which a
     replay of the same batch overwrites, so every batch is published once.
+    ``state_partitions`` applies when the checkpoint is new; a resumed query
+    keeps the partitioning its checkpoint recorded.
     """
     messages = as_changelog(totals, rollup)
     writer = (messages.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .trigger(**trigger_options(interval)).queryName(name or f"totals_{rollup.report}"))
     if topic.on_kafka:
-        return writer.format("kafka").options(
-            **kafka_sink_options(topic.bootstrap_servers, topic.name)).start()
-    return writer.foreachBatch(lambda batch, batch_id: topic.publish(batch, batch_id)).start()
+        writer = writer.format("kafka").options(
+            **kafka_sink_options(topic.bootstrap_servers, topic.name))
+    else:
+        writer = writer.foreachBatch(lambda batch, batch_id: topic.publish(batch, batch_id))
+    with shuffle_partitions(totals.sparkSession, state_partitions):
+        return writer.start()
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int):
+    """Start a query with ``partitions`` shuffle partitions, then restore the session's.
+
+    A streaming query copies the session configuration when it starts, so the
+    setting holds for that query only.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
 
 
 def final_totals(changelog: DataFrame, rollup: rollups.Rollup) -> DataFrame:
