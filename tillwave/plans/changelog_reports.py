@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwave.functions.labels import day_hour_label, hour_range_label, share_label
 from tillwave.functions.time import utc_hour_of_day
@@ -149,8 +150,16 @@ def rebuild_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
     return read_reports(spark, out_dir)
 
 
+REPORT_TABLE_SCHEMA = T.StructType([
+    T.StructField("report_key", T.StringType()), T.StructField("label", T.StringType()),
+    T.StructField("total_sales", T.DoubleType()), T.StructField("share", T.DoubleType()),
+    T.StructField("report", T.StringType()),
+])
+
+
 def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
-    reports = spark.read.parquet(out_dir)
+    """The report tables written at ``out_dir``, ordered by report and key."""
+    reports = spark.read.schema(REPORT_TABLE_SCHEMA).parquet(out_dir)
     return reports.select("report", "report_key", "label", "total_sales", "share").orderBy(*REPORT_KEY)
 
 

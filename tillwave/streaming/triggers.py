@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,14 +21,17 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Wait for every query; the first failure stops the others and is raised."""
     pending = {q.id for q in queries}
     while pending:
-        spark.streams.awaitAnyTermination()
+        try:
+            spark.streams.awaitAnyTermination()
+        except StreamingQueryException:
+            pass  # the failed query is found and reported below
         for q in queries:
             if q.id in pending and not q.isActive:
                 pending.discard(q.id)
-                if q.exception() is not None:
+                failure = q.exception()
+                if failure is not None:
                     stop_all(queries)
-                    raise RuntimeError(f"streaming query {q.name or q.id} failed") from \
-                        Exception(str(q.exception()))
+                    raise RuntimeError(f"streaming query {q.name or q.id} failed") from failure
         spark.streams.resetTerminated()
 
 
