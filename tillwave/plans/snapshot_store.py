@@ -62,9 +62,10 @@ def current_version(spark: SparkSession, store_dir: str) -> int:
     return int(latest) if latest is not None else 0
 
 
-def stored_snapshot(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The snapshot as of the last completed merge (empty before the first)."""
-    version = current_version(spark, store_dir)
+def stored_snapshot(spark: SparkSession, store_dir: str, version: int | None = None) -> DataFrame:
+    """The snapshot as of merge ``version`` (default: the last completed one)."""
+    if version is None:
+        version = current_version(spark, store_dir)
     if version == 0:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
     table = spark.read.parquet(f"{store_dir}/snapshot")
@@ -107,7 +108,7 @@ def merge_batch(spark: SparkSession, messages: DataFrame, store_dir: str) -> int
         if fresh.isEmpty():
             return version
         incoming = peak_totals(decode_changelog(fresh).where(F.col("report").isNotNull()))
-        merged = (stored_snapshot(spark, store_dir).unionByName(incoming)
+        merged = (stored_snapshot(spark, store_dir, version).unionByName(incoming)
                   .groupBy(*REPORT_KEY).agg(F.max("total_sales").alias("total_sales")))
         new_version = version + 1
         merged.write.mode("overwrite").parquet(f"{store_dir}/snapshot/version={new_version}")

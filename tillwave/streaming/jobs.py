@@ -29,7 +29,7 @@ from tillwave.streaming.totals import (
     final_totals,
     publish_totals,
     running_totals,
-    shuffle_partitions,
+    stateful_query_settings,
     stream_fields,
 )
 from tillwave.streaming.triggers import await_all, trigger_options
@@ -216,7 +216,7 @@ def brand_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     writer = (totals.writeStream.outputMode("complete").foreachBatch(rewrite)
               .option("checkpointLocation", f"{work}/checkpoints/brand_report")
               .trigger(**trigger_options(None)).queryName("brand_report"))
-    with shuffle_partitions(spark, DEFAULT_STATE_PARTITIONS):
+    with stateful_query_settings(spark, DEFAULT_STATE_PARTITIONS):
         query = writer.start()
     await_all(spark, [query])
     report = _latest_version(spark.read.parquet(report_dir))

@@ -17,7 +17,7 @@ from tillwave.operators.messages import decode_changelog
 from tillwave.operators.snapshots import REPORT_KEY
 from tillwave.plans.changelog_reports import REPORTS, write_reports
 from tillwave.sources.topics import Topic
-from tillwave.streaming.totals import DEFAULT_STATE_PARTITIONS, shuffle_partitions
+from tillwave.streaming.totals import DEFAULT_STATE_PARTITIONS, stateful_query_settings
 
 DEFAULT_REFRESH_SECONDS = 10
 MIN_REFRESH_SECONDS = 5
@@ -52,5 +52,5 @@ def start_report_refresh(spark: SparkSession, changelogs: Topic, out_dir: str, c
     writer = (peaks.writeStream.outputMode("complete").foreachBatch(rebuild)
               .option("checkpointLocation", checkpoint)
               .trigger(processingTime=refresh_interval(seconds)).queryName("report_refresh"))
-    with shuffle_partitions(spark, DEFAULT_STATE_PARTITIONS):
+    with stateful_query_settings(spark, DEFAULT_STATE_PARTITIONS):
         return writer.start()

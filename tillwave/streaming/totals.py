@@ -116,24 +116,32 @@ def publish_totals(totals: DataFrame, rollup: rollups.Rollup, topic: Topic, chec
             **kafka_sink_options(topic.bootstrap_servers, topic.name))
     else:
         writer = writer.foreachBatch(lambda batch, batch_id: topic.publish(batch, batch_id))
-    with shuffle_partitions(totals.sparkSession, state_partitions):
+    with stateful_query_settings(totals.sparkSession, state_partitions):
         return writer.start()
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, partitions: int):
-    """Start a query with ``partitions`` shuffle partitions, then restore the session's.
+def stateful_query_settings(spark: SparkSession, partitions: int):
+    """Start a stateful query with ``partitions`` state partitions and no empty batches.
 
-    A streaming query copies the session configuration when it starts, so the
-    setting holds for that query only.
+    A streaming query copies the session configuration when it starts, so these
+    settings hold for that query only and the session's own are restored.
+    Empty (no-data) micro-batches only advance the watermark to evict state; no
+    total here is ever evicted, so they would be pure overhead.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    settings = {"spark.sql.shuffle.partitions": str(partitions),
+                "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def final_totals(changelog: DataFrame, rollup: rollups.Rollup) -> DataFrame:
