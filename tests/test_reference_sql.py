@@ -9,6 +9,7 @@ from tillwave.plans import archive_reports as archive
 from tillwave.plans import changelog_reports as reports
 from tillwave.plans import publishing
 from tillwave.plans import sales_messages as messages
+from tillwave.plans import sales_quality as quality
 
 CASES = [
     (archive.revenue_by_brand, archive.REVENUE_BY_BRAND_SQL),
@@ -46,6 +47,10 @@ CASES = [
     (reports.hourly_report, reports.HOURLY_REPORT_SQL),
     (reports.grand_total, reports.GRAND_TOTAL_SQL),
     (reports.refresh_reports, reports.REFRESH_REPORTS_SQL),
+    (quality.refunds_by_brand, quality.REFUNDS_BY_BRAND_SQL),
+    (quality.late_sales, quality.LATE_SALES_SQL),
+    (quality.redelivered_messages, quality.REDELIVERED_MESSAGES_SQL),
+    (quality.top_products, quality.TOP_PRODUCTS_SQL),
 ]
 
 
