@@ -91,3 +91,20 @@ def test_an_empty_snapshot_gives_an_empty_report(spark):
     report = share_report(snapshot, "productBrand")
     assert report.columns == ["productBrand", "total_sales", "share", "share_label"]
     assert report.count() == 0
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_zone_less_sale_times_are_read_as_utc(spark, zone):
+    from tillwave.operators import rollups
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        sales = spark.createDataFrame(
+            [("2025-04-23 23:30:00", 5.0), ("2025-04-24 00:10:00", 7.0)], "t string, totalPrice double"
+        ).select(F.col("t").cast("timestamp_ntz").alias("transactionDate"), "totalPrice")
+        days = rollups.revenue(sales, rollups.BY_DAY).orderBy("transaction_date").collect()
+        assert [(r.transaction_date, r.total_sales) for r in days] == [
+            (dt.date(2025, 4, 23), 5.0), (dt.date(2025, 4, 24), 7.0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

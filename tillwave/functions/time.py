@@ -9,8 +9,9 @@ buckets on every session.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -63,3 +64,15 @@ def utc_text(ts: Column | str) -> Column:
                             ((of_day % 3600) / 60).cast("int"), (of_day % 60).cast("int"))
     return F.when(micros.isNotNull(),
                   F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit(" "), clock))
+
+
+def as_utc_instant(df: DataFrame, column: str = "transactionDate") -> DataFrame:
+    """``df`` with ``column`` as an instant: a zone-less TIMESTAMP_NTZ is read as UTC.
+
+    The wall-clock text with a ``Z`` suffix casts to the same instant on every
+    session zone; a TIMESTAMP column is returned unchanged.
+    """
+    if column not in df.columns or not isinstance(df.schema[column].dataType, T.TimestampNTZType):
+        return df
+    text = F.concat(F.col(column).cast("string"), F.lit("Z"))
+    return df.withColumn(column, text.cast("timestamp"))

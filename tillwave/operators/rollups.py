@@ -18,7 +18,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwave.functions.time import utc_date, utc_hour_of_day, utc_hour_start, utc_month, utc_year
+from tillwave.functions.time import (
+    as_utc_instant,
+    utc_date,
+    utc_hour_of_day,
+    utc_hour_start,
+    utc_month,
+    utc_year,
+)
 
 
 @dataclass(frozen=True)
@@ -104,6 +111,7 @@ LIVE_ROLLUPS = (BY_BRAND, BY_DAY, BY_HOUR, BY_PAYMENT)
 def revenue(sales: DataFrame, rollup: Rollup, measure: str = "totalPrice",
             out: str = "total_sales") -> DataFrame:
     """``sum(measure)`` per key of ``rollup``."""
+    sales = as_utc_instant(sales)
     return sales.groupBy(*rollup.key_columns()).agg(F.sum(measure).alias(out))
 
 

@@ -32,7 +32,12 @@ from tillwave.streaming.totals import (
     stateful_query_settings,
     stream_fields,
 )
-from tillwave.streaming.triggers import await_all, trigger_options
+from tillwave.streaming.triggers import (
+    DEFAULT_INTERVAL,
+    await_all,
+    run_until_caught_up,
+    trigger_options,
+)
 
 SALES_TOPIC = "pos_transactions"
 MESSAGES = "transaction_messages"
@@ -99,9 +104,11 @@ def update_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- archive
 
 def archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append every decoded sales message to a Parquet archive; return the archive."""
+    """Append every decoded sales message to a Parquet archive, every 10 seconds, until
+    caught up; return the archive."""
     layout = processing.Layout(new_work_dir(spark, "archive"))
-    await_all(spark, [processing.start_archive(spark, landed_sales_topic(tables_dir), layout, None)])
+    archive = processing.start_archive(spark, landed_sales_topic(tables_dir), layout, DEFAULT_INTERVAL)
+    run_until_caught_up([archive])
     return read_archive(spark, layout.archive_dir)
 
 
@@ -120,7 +127,7 @@ def restart_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- running totals
 
 def run_totals(spark: SparkSession, topic: Topic, rollup: rollups.Rollup, work: str,
-                max_per_trigger: int | None = None) -> Topic:
+               max_per_trigger: int | None = None, interval: str | None = None) -> Topic:
     """Stream ``topic`` through one running total until caught up; return its changelog topic.
 
     Rerunning with the same ``work`` folder resumes from the checkpoint there.
@@ -128,14 +135,19 @@ def run_totals(spark: SparkSession, topic: Topic, rollup: rollups.Rollup, work:
     sales = decode_sales(topic.read_stream(spark, max_per_trigger), fields=stream_fields(rollup))
     out = Topic(TOTALS_TOPICS[rollup.report], folder=f"{work}/topics/{TOTALS_TOPICS[rollup.report]}")
     query = publish_totals(running_totals(sales, rollup), rollup, out,
-                           f"{work}/checkpoints/totals_{rollup.report}", interval=None)
-    await_all(spark, [query])
+                           f"{work}/checkpoints/totals_{rollup.report}", interval=interval)
+    if interval is None:
+        await_all(spark, [query])
+    else:
+        run_until_caught_up([query])
     return out
 
 
 def _totals_stream(spark: SparkSession, tables_dir: str, rollup: rollups.Rollup) -> DataFrame:
+    """One running total on its production trigger until caught up; its last totals."""
     work = new_work_dir(spark, f"totals-{rollup.report}")
-    changelog = run_totals(spark, landed_sales_topic(tables_dir), rollup, work)
+    interval = processing.live_intervals().get(rollup.report, processing.AS_FAST_AS_POSSIBLE)
+    changelog = run_totals(spark, landed_sales_topic(tables_dir), rollup, work, interval=interval)
     return final_totals(changelog.read(spark), rollup)
 
 
@@ -155,7 +167,7 @@ def hour_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running revenue per payment method over the sales stream."""
+    """Running revenue per payment method over the sales stream, triggered every 10 seconds."""
     return _totals_stream(spark, tables_dir, rollups.BY_PAYMENT)
 
 

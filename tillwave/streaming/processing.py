@@ -22,7 +22,7 @@ from tillwave.sources.files import ensure_folder
 from tillwave.sources.topics import Topic
 from tillwave.streaming.archive import archive_stream_source, archive_to_files, read_archive
 from tillwave.streaming.totals import TOTALS_TOPICS, publish_totals, running_totals, stream_fields
-from tillwave.streaming.triggers import DEFAULT_INTERVAL, await_all, stop_all
+from tillwave.streaming.triggers import DEFAULT_INTERVAL, await_all, run_until_caught_up
 
 # Brand, day and hour publish as soon as a batch is done; payment every interval.
 AS_FAST_AS_POSSIBLE = "0 seconds"
@@ -82,15 +82,7 @@ def start_processing(spark: SparkSession, sales_topic: Topic, layout: Layout,
 
 def run_processing(spark: SparkSession, sales_topic: Topic, layout: Layout) -> None:
     """Run all five queries on their production triggers until every present message is in."""
-    queries = start_processing(spark, sales_topic, layout)
-    try:
-        for q in queries:
-            q.processAllAvailable()
-    finally:
-        stop_all(queries)
-    failed = [q for q in queries if q.exception() is not None]
-    if failed:
-        raise RuntimeError(f"streaming query {failed[0].name} failed: {failed[0].exception()}")
+    run_until_caught_up(start_processing(spark, sales_topic, layout))
 
 
 def backfill(spark: SparkSession, sales_topic: Topic, layout: Layout) -> None:

@@ -35,10 +35,18 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
         spark.streams.resetTerminated()
 
 
-def drain(queries: list[StreamingQuery]) -> None:
-    """Process everything available now in each running query (queries keep running)."""
-    for q in queries:
-        q.processAllAvailable()
+def run_until_caught_up(queries: list[StreamingQuery]) -> None:
+    """Let running queries process everything available now, in order, then stop them.
+
+    A failure of any query stops the others and is raised.
+    """
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    except StreamingQueryException as failure:
+        stop_all(queries)
+        raise RuntimeError("a streaming query failed") from failure
+    stop_all(queries)
 
 
 def stop_all(queries: list[StreamingQuery]) -> None:
