@@ -126,11 +126,13 @@ def envelope(messages: DataFrame, topic: str, publish_id: int) -> DataFrame:
 
 def land_segments(messages: DataFrame, folder: str, segments: int, segment: Column,
                   publish_id: int = 0) -> None:
-    """Land a message table into ``folder`` as ``segments`` files, one per ``segment`` value.
+    """Land a message table into ``folder`` as one file per ``segment`` value.
 
-    A stream over the folder with ``max_per_trigger=1`` then takes one segment
+    Rows of a segment go to one task, which writes them under ``segment=<n>``;
+    a stream over the folder with ``max_per_trigger=1`` then takes one segment
     per micro-batch, which replays the table in a chosen order and batch split.
     The message columns are kept as they are.
     """
-    (messages.select(*MESSAGE_COLUMNS).repartition(segments, segment)
-     .write.mode("overwrite").parquet(f"{folder}/batch={publish_id:012d}"))
+    staged = messages.select(*MESSAGE_COLUMNS, segment.alias("segment"))
+    (staged.repartition(segments, "segment").write.mode("overwrite").partitionBy("segment")
+     .parquet(f"{folder}/batch={publish_id:012d}"))
