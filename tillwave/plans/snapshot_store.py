@@ -57,8 +57,10 @@ def ledger(spark: SparkSession, store_dir: str) -> DataFrame:
     return _read_or_empty(spark, f"{store_dir}/ledger", LEDGER_SCHEMA)
 
 
-def current_version(spark: SparkSession, store_dir: str) -> int:
-    latest = ledger(spark, store_dir).agg(F.max("version")).first()[0]
+def current_version(spark: SparkSession, store_dir: str, applied: DataFrame | None = None) -> int:
+    """The version written by the last completed merge (0 before the first)."""
+    applied = ledger(spark, store_dir) if applied is None else applied
+    latest = applied.agg(F.max("version")).first()[0]
     return int(latest) if latest is not None else 0
 
 
@@ -75,12 +77,12 @@ def stored_snapshot(spark: SparkSession, store_dir: str, version: int | None = N
 def unapplied(messages: DataFrame, applied: DataFrame) -> DataFrame:
     """Messages whose offset lies in no applied range of their topic and partition.
 
-    Ranges are few (one per merge per partition), so the ledger is broadcast
-    when a bounded count shows it small; the join is on (topic, partition) with
-    the range as an extra condition.
+    The join is on (topic, partition) with the range as an extra condition. The
+    ledger holds one range per merge and partition; the planner broadcasts it
+    while its files are below the broadcast threshold and shuffles it otherwise.
     """
-    ranges = bounded_broadcast(applied.select(
-        F.col("topic").alias("_t"), F.col("partition").alias("_p"), "first_offset", "last_offset"))
+    ranges = applied.select(
+        F.col("topic").alias("_t"), F.col("partition").alias("_p"), "first_offset", "last_offset")
     inside = ((messages["topic"] == ranges["_t"]) & (messages["partition"] == ranges["_p"])
               & messages["offset"].between(ranges["first_offset"], ranges["last_offset"]))
     return messages.join(ranges, inside, "left_anti")
@@ -101,9 +103,9 @@ def offset_ranges(messages: DataFrame) -> DataFrame:
 
 def merge_batch(spark: SparkSession, messages: DataFrame, store_dir: str) -> int:
     """Merge one batch of totals messages into the store; return the version now current."""
-    version = current_version(spark, store_dir)
-    fresh = unapplied(messages.select("topic", "partition", "offset", "value"),
-                      ledger(spark, store_dir)).persist()
+    applied = ledger(spark, store_dir)
+    version = current_version(spark, store_dir, applied)
+    fresh = unapplied(messages.select("topic", "partition", "offset", "value"), applied).persist()
     try:
         if fresh.isEmpty():
             return version
