@@ -58,3 +58,9 @@ def test_topic_filters_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,totals_brand)]" in one
     two = _plan(changelog_rows(spark, sf0001, ("brand", "payment")))
     assert "In(topic, [totals_brand,totals_payment])" in two
+
+
+def test_the_command_line_knows_every_job():
+    from tillwave.catalog_of_jobs import JOBS
+
+    assert len(JOBS) == 56 and all(callable(job) for job in JOBS.values())
