@@ -5,6 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import tempfile
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
@@ -112,3 +116,15 @@ def test_a_merge_cut_off_before_its_ledger_entry_is_redone(spark, scratch):
     assert snapshot_store.merge_batch(spark, messages, store) == 1
     stored = [tuple(r) for r in snapshot_store.stored_snapshot(spark, store).collect()]
     assert stored == [("brand", "Acme", 5.0)]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(data=st.data())
+def test_any_split_and_order_of_merges_gives_the_peaks(spark, odd, data):
+    batches = data.draw(st.integers(min_value=1, max_value=6), label="batches")
+    order = data.draw(st.permutations(list(range(batches))), label="order")
+    repeat = data.draw(st.lists(st.sampled_from(order), max_size=2), label="repeated")
+    store = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store")
+    messages = read_table(spark, odd, "rollup_messages")
+    merged = snapshot_store.merge_in_batches(spark, messages, store, batches, order=order + repeat)
+    assert normalise(tuple(r) for r in merged.collect()) == _peaks_of(spark, odd)
