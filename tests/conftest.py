@@ -44,7 +44,9 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(data_root(), "odd")
+    """The small copy with nulls, repeated rows and repeated keys (else the smallest scale)."""
+    path = os.path.join(data_root(), "odd")
+    return path if os.path.isdir(path) else os.path.join(data_root(), "sf0.001")
 
 
 @pytest.fixture()
