@@ -44,6 +44,16 @@ def _decode_one(spark, value: bytes):
     ("transactionDate", '"2025-04-23T09:10:00+07:00"', dt.datetime(2025, 4, 23, 2, 10)),
     ("transactionDate", "1745399400", dt.datetime(2025, 4, 23, 9, 10)),
     ("transactionDate", '"23/04/2025 09:10"', None),
+    ("transactionDate", '"2025-04-23T09:10:00Z"', dt.datetime(2025, 4, 23, 9, 10)),
+    ("transactionDate", '"2025-04-23T09:10:00.250-0530"', dt.datetime(2025, 4, 23, 14, 40, 0, 250000)),
+    ("transactionDate", '"2025-04-23"', None),
+    ("transactionDate", '"2025-04-23T09:10:00"', None),
+    ("transactionDate", '"2025-04-23 09:10"', None),
+    ("transactionDate", '"1745399400"', None),
+    ("transactionDate", "1745399400.5", None),
+    ("transactionDate", "99999999999999", None),
+    ("transactionDate", '"2025-13-45 09:10:00"', None),
+    ("transactionDate", "true", None),
 ])
 def test_a_mistyped_field_is_null_and_the_others_survive(spark, field, text, expected):
     row = _decode_one(spark, ("{" + BASE + f', "{field}": {text}' + "}").encode())

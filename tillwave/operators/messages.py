@@ -39,11 +39,40 @@ def message_text(value: Column | str = "value") -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+# The two text forms a sale time may take: the producer's wire format (UTC),
+# and ISO-8601 with a zone offset.
+WIRE_TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+ISO_OFFSET_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$"
+# Epoch seconds from year 1 to year 9999.
+EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
+
+
 def sale_schema(fields: list[str] | None = None) -> T.StructType:
-    """The sale schema, narrowed to ``fields`` so the parser converts only those."""
-    if fields is None:
-        return SALE_SCHEMA
-    return T.StructType([f for f in SALE_SCHEMA.fields if f.name in set(fields)])
+    """The sale schema as parsed, narrowed to ``fields`` so the parser converts only those.
+
+    ``transactionDate`` is parsed as a VARIANT, which keeps the JSON type of the
+    value (integer or string) for ``sale_time`` to decide on.
+    """
+    wanted = [f for f in SALE_SCHEMA.fields if fields is None or f.name in set(fields)]
+    return T.StructType([T.StructField(f.name, T.VariantType()) if f.name == "transactionDate"
+                         else f for f in wanted])
+
+
+def sale_time(value: Column) -> Column:
+    """A sale time from its JSON value; null unless it is one of the three accepted forms.
+
+    A JSON integer is epoch seconds; a string is either ``yyyy-MM-dd HH:mm:ss``,
+    read as UTC, or ISO-8601 with an offset, converted to UTC. Other strings,
+    numbers with a fraction and every other JSON type give null.
+    """
+    kind = F.schema_of_variant(value)
+    text = F.try_variant_get(value, "$", "string")
+    seconds = F.try_variant_get(value, "$", "bigint")
+    in_range = seconds.between(*EPOCH_SECONDS_RANGE)
+    return (F.when((kind == "BIGINT") & in_range, F.timestamp_seconds(seconds))
+            .when((kind == "STRING") & text.rlike(WIRE_TIME_TEXT),
+                  F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
+            .when((kind == "STRING") & text.rlike(ISO_OFFSET_TEXT), text.try_cast("timestamp")))
 
 
 def decode_sales(messages: DataFrame, keep: tuple[str, ...] = (),
@@ -55,7 +84,10 @@ def decode_sales(messages: DataFrame, keep: tuple[str, ...] = (),
     """
     schema = sale_schema(fields)
     parsed = F.from_json(message_text("value"), schema, DECODE_OPTIONS).alias("sale")
-    return messages.select(*keep, parsed).select(*keep, *[f"sale.{f.name}" for f in schema.fields])
+    columns = [sale_time(F.col("sale.transactionDate")).alias("transactionDate")
+               if f.name == "transactionDate" else F.col(f"sale.{f.name}")
+               for f in schema.fields]
+    return messages.select(*keep, parsed).select(*keep, *columns)
 
 
 def all_fields_null(columns: list[str] = SALE_COLUMNS) -> Column:
