@@ -67,9 +67,11 @@ def sale_time(value: Column) -> Column:
     """
     kind = F.schema_of_variant(value)
     text = F.try_variant_get(value, "$", "string")
-    seconds = F.try_variant_get(value, "$", "bigint")
-    in_range = seconds.between(*EPOCH_SECONDS_RANGE)
-    return (F.when((kind == "BIGINT") & in_range, F.timestamp_seconds(seconds))
+    # Casts that fail raise and are caught per row, which is slow; so the integer
+    # cast runs only on JSON integers, and each parse only on text of its shape.
+    seconds = text.try_cast("long")
+    epoch = F.when(seconds.between(*EPOCH_SECONDS_RANGE), F.timestamp_seconds(seconds))
+    return (F.when(kind == "BIGINT", epoch)
             .when((kind == "STRING") & text.rlike(WIRE_TIME_TEXT),
                   F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
             .when((kind == "STRING") & text.rlike(ISO_OFFSET_TEXT), text.try_cast("timestamp")))
