@@ -64,3 +64,15 @@ def test_the_command_line_knows_every_job():
     from tillwave.catalog_of_jobs import JOBS
 
     assert len(JOBS) == 56 and all(callable(job) for job in JOBS.values())
+
+
+def test_the_command_line_writes_a_job_result(spark, sf0001, scratch):
+    import os
+
+    from tillwave.__main__ import main
+
+    out = os.path.join(scratch, "brand")
+    main(["revenue_by_brand", "--tables", sf0001, "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["productBrand", "total_sales"]
+    assert written.count() == archive_reports.revenue_by_brand(spark, sf0001).count()
