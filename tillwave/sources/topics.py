@@ -85,15 +85,21 @@ class Topic:
             # Nothing was ever published to this topic.
             return spark.createDataFrame([], MESSAGE_SCHEMA)
 
-    def read_stream(self, spark: SparkSession, max_per_trigger: int | None = None) -> DataFrame:
-        """The topic as a stream from its earliest message.
+    def read_stream(self, spark: SparkSession, max_per_trigger: int | None = None,
+                    starting_offsets: str = "earliest") -> DataFrame:
+        """The topic as a stream, from its earliest message unless told otherwise.
 
         ``max_per_trigger`` caps one micro-batch: offsets on Kafka, files on a folder.
+        ``starting_offsets`` applies to a new checkpoint on Kafka (``earliest``,
+        ``latest`` or per-partition JSON); a folder topic always starts at its
+        first file.
         """
         if self.on_kafka:
-            opts = kafka_source_options(self.bootstrap_servers, self.name, "earliest",
+            opts = kafka_source_options(self.bootstrap_servers, self.name, starting_offsets,
                                         max_offsets_per_trigger=max_per_trigger)
             return spark.readStream.format("kafka").options(**{**opts, **self.options}).load()
+        if starting_offsets != "earliest":
+            raise ValueError("a folder topic can only be read from its earliest file")
         reader = self._file_reader(spark.readStream)
         if max_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
