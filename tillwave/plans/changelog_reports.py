@@ -14,16 +14,16 @@ from pyspark.sql import types as T
 from tillwave.functions.labels import day_hour_label, hour_range_label, share_label
 from tillwave.functions.time import utc_hour_of_day
 from tillwave.operators.messages import REPORT_TOPICS, decode_changelog
-from tillwave.plans.reference_sql import decoded_changelog_sql
 from tillwave.operators.shares import share_report, with_share
 from tillwave.operators.snapshots import (
     REPORT_KEY,
     hour_key,
     latest_totals,
     peak_totals,
-    stale_peaks as find_stale_peaks,
     typed_snapshot,
 )
+from tillwave.operators.snapshots import stale_peaks as find_stale_peaks
+from tillwave.plans.reference_sql import decoded_changelog_sql
 from tillwave.session import new_work_dir
 from tillwave.sources.tables import read_table
 
