@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwave.schemas import SALE_COLUMNS
-from tillwave.streaming.triggers import DEFAULT_INTERVAL, trigger_options
+from tillwave.streaming.triggers import DEFAULT_INTERVAL, query_name, trigger_options
 
 
 def archive_to_files(sales: DataFrame, archive_dir: str, checkpoint: str,
@@ -26,7 +26,7 @@ def archive_to_files(sales: DataFrame, archive_dir: str, checkpoint: str,
     """Start appending the decoded sales stream to the Parquet archive at ``archive_dir``."""
     return (sales.select(*SALE_COLUMNS).writeStream.format("parquet").outputMode("append")
             .option("path", archive_dir).option("checkpointLocation", checkpoint)
-            .trigger(**trigger_options(interval)).queryName(name).start())
+            .trigger(**trigger_options(interval)).queryName(query_name(name)).start())
 
 
 def jdbc_options(url: str, table: str, user: str | None = None, password: str | None = None,
@@ -51,7 +51,7 @@ def archive_to_jdbc(sales: DataFrame, options: dict[str, str], checkpoint: str,
     """Start appending the decoded sales stream to a database table."""
     return (sales.writeStream.foreachBatch(jdbc_batch_writer(options)).outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(interval))
-            .queryName(name).start())
+            .queryName(query_name(name)).start())
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ from tillwave.streaming.totals import (
 from tillwave.streaming.triggers import (
     DEFAULT_INTERVAL,
     await_all,
+    query_name,
     run_until_caught_up,
     trigger_options,
 )
@@ -227,7 +228,7 @@ def brand_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(rewrite)
               .option("checkpointLocation", f"{work}/checkpoints/brand_report")
-              .trigger(**trigger_options(None)).queryName("brand_report"))
+              .trigger(**trigger_options(None)).queryName(query_name("brand_report")))
     with stateful_query_settings(spark, DEFAULT_STATE_PARTITIONS):
         query = writer.start()
     await_all(spark, [query])
@@ -246,7 +247,7 @@ def publish_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = (encode_sales(priced).writeStream
              .foreachBatch(lambda batch, batch_id: topic.publish(batch, batch_id))
              .option("checkpointLocation", f"{work}/checkpoints/publish")
-             .trigger(**trigger_options(None)).queryName("publish_sales").start())
+             .trigger(**trigger_options(None)).queryName(query_name("publish_sales")).start())
     await_all(spark, [query])
     return topic.read(spark).select("key", "value")
 

@@ -18,6 +18,7 @@ from tillwave.operators.snapshots import REPORT_KEY
 from tillwave.plans.changelog_reports import REPORTS, write_reports
 from tillwave.sources.topics import Topic
 from tillwave.streaming.totals import DEFAULT_STATE_PARTITIONS, stateful_query_settings
+from tillwave.streaming.triggers import query_name
 
 DEFAULT_REFRESH_SECONDS = 10
 MIN_REFRESH_SECONDS = 5
@@ -51,6 +52,6 @@ def start_report_refresh(spark: SparkSession, changelogs: Topic, out_dir: str, c
 
     writer = (peaks.writeStream.outputMode("complete").foreachBatch(rebuild)
               .option("checkpointLocation", checkpoint)
-              .trigger(processingTime=refresh_interval(seconds)).queryName("report_refresh"))
+              .trigger(processingTime=refresh_interval(seconds)).queryName(query_name("report_refresh")))
     with stateful_query_settings(spark, DEFAULT_STATE_PARTITIONS):
         return writer.start()

@@ -25,7 +25,7 @@ from tillwave.functions.time import utc_text
 from tillwave.operators import rollups
 from tillwave.operators.messages import DECODE_OPTIONS, message_text
 from tillwave.sources.topics import Topic, kafka_sink_options
-from tillwave.streaming.triggers import trigger_options
+from tillwave.streaming.triggers import query_name, trigger_options
 
 WATERMARK_DELAY = "1 minute"
 # Topic of each published running total.
@@ -110,7 +110,7 @@ def publish_totals(totals: DataFrame, rollup: rollups.Rollup, topic: Topic, chec
     """
     messages = as_changelog(totals, rollup)
     writer = (messages.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .trigger(**trigger_options(interval)).queryName(name or f"totals_{rollup.report}"))
+              .trigger(**trigger_options(interval)).queryName(query_name(name or f"totals_{rollup.report}")))
     if topic.on_kafka:
         writer = writer.format("kafka").options(
             **kafka_sink_options(topic.bootstrap_servers, topic.name))

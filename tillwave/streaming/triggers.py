@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 DEFAULT_INTERVAL = "10 seconds"
 
 
+def query_name(base: str) -> str:
+    """A name for a new streaming query: ``base`` plus a short unique suffix.
+
+    Names must be unique among a session's active queries, so two runs of the
+    same job in one session never clash.
+    """
+    return f"{base}-{uuid.uuid4().hex[:8]}"
+
+
 def trigger_options(interval: str | None = DEFAULT_INTERVAL) -> dict:
     """``processingTime`` every ``interval``; ``None`` means process what is there and stop."""
     if interval is None:
