@@ -5,12 +5,16 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+import tempfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import normalise
 from tillwave.operators import rollups
+from tillwave.operators.messages import decode_sales
 from tillwave.plans import changelog_reports
 from tillwave.sources.tables import read_table
 from tillwave.sources.topics import Topic, kafka_sink_options, kafka_source_options
@@ -114,3 +118,16 @@ def test_changelog_batches_carry_only_updated_keys(spark, odd):
     per_batch = rows.groupBy("report", "batch_id", "report_key").count()
     assert per_batch.where(F.col("count") > 1).count() == 0
     assert rows.select("batch_id").distinct().count() > 1
+
+
+@settings(max_examples=2, deadline=None, suppress_health_check=list(HealthCheck))
+@given(segments=st.integers(min_value=2, max_value=5), salt=st.integers(0, 1000),
+       report=st.sampled_from(["brand", "hour"]))
+def test_any_batch_split_gives_the_batch_totals(spark, sf0001, segments, salt, report):
+    rollup = {"brand": rollups.BY_BRAND, "hour": rollups.BY_HOUR}[report]
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topic = jobs.replay_topic(spark, sf0001, os.path.join(scratch, "sales"), segments, salt=salt)
+    changelog = jobs.run_totals(spark, topic, rollup, os.path.join(scratch, "work"), 1)
+    streamed = final_totals(changelog.read(spark), rollup)
+    batch = rollups.revenue(decode_sales(read_table(spark, sf0001, "transaction_messages")), rollup)
+    assert _rows(streamed) == _rows(batch)

@@ -51,21 +51,24 @@ def landed_sales_topic(tables_dir: str) -> Topic:
     return Topic(SALES_TOPIC, folder=tables_dir, file_glob=f"{MESSAGES}.parquet")
 
 
-def scrambled_segment(segments: int) -> Column:
-    """A segment number unrelated to event time: a hash of the message's position."""
-    return F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(segments))
+def scrambled_segment(segments: int, salt: int = 0) -> Column:
+    """A segment number unrelated to event time: a hash of the message's position.
+
+    A different ``salt`` gives a different split of the same messages.
+    """
+    return F.pmod(F.xxhash64(F.lit(salt), "topic", "partition", "offset"), F.lit(segments))
 
 
 def replay_topic(spark: SparkSession, tables_dir: str, folder: str,
                  segments: int = REPLAY_SEGMENTS, part: tuple[int, int] | None = None,
-                 publish_id: int = 0) -> Topic:
+                 publish_id: int = 0, salt: int = 0) -> Topic:
     """Land the sales messages in ``folder`` as segments in scrambled order.
 
     ``part=(first, stop)`` lands only segments ``first <= s < stop``, so a job can
     consume part of the topic, stop, and continue after the rest is landed.
     """
     messages = read_table(spark, tables_dir, MESSAGES)
-    segment = scrambled_segment(segments)
+    segment = scrambled_segment(segments, salt)
     if part is not None:
         messages = messages.where((segment >= part[0]) & (segment < part[1]))
     land_segments(messages, folder, segments, segment, publish_id)
