@@ -131,3 +131,11 @@ def test_any_batch_split_gives_the_batch_totals(spark, sf0001, segments, salt, r
     streamed = final_totals(changelog.read(spark), rollup)
     batch = rollups.revenue(decode_sales(read_table(spark, sf0001, "transaction_messages")), rollup)
     assert _rows(streamed) == _rows(batch)
+
+
+def test_totals_topics_go_to_kafka_when_brokers_are_named():
+    on_kafka = processing.Layout("/shared/job", totals_servers="broker:29092").totals_topic("hour")
+    assert (on_kafka.name, on_kafka.bootstrap_servers, on_kafka.folder) == (
+        "totals_hour", "broker:29092", None)
+    in_folder = processing.Layout("/shared/job").totals_topic("hour")
+    assert in_folder.folder == "/shared/job/topics/totals_hour" and not in_folder.on_kafka

@@ -30,9 +30,14 @@ AS_FAST_AS_POSSIBLE = "0 seconds"
 
 @dataclass(frozen=True)
 class Layout:
-    """Where one deployment of the processing job keeps its tables and checkpoints."""
+    """Where one deployment of the processing job keeps its tables and checkpoints.
+
+    The totals topics go to Kafka when ``totals_servers`` names its brokers, and
+    to folder topics below ``root`` otherwise.
+    """
 
     root: str
+    totals_servers: str | None = None
 
     @property
     def archive_dir(self) -> str:
@@ -43,6 +48,8 @@ class Layout:
 
     def totals_topic(self, report: str) -> Topic:
         name = TOTALS_TOPICS[report]
+        if self.totals_servers is not None:
+            return Topic(name, bootstrap_servers=self.totals_servers)
         return Topic(name, folder=f"{self.root}/topics/{name}")
 
 
