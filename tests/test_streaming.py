@@ -12,10 +12,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.compare import normalise
+from tests.compare import assert_same_rows, duck, normalise
 from tillwave.operators import rollups
 from tillwave.operators.messages import decode_sales
-from tillwave.plans import changelog_reports
+from tillwave.plans import changelog_reports, publishing
 from tillwave.sources.tables import read_table
 from tillwave.sources.topics import Topic, kafka_sink_options, kafka_source_options
 from tillwave.streaming import jobs, processing, refresh
@@ -139,3 +139,18 @@ def test_totals_topics_go_to_kafka_when_brokers_are_named():
         "totals_hour", "broker:29092", None)
     in_folder = processing.Layout("/shared/job").totals_topic("hour")
     assert in_folder.folder == "/shared/job/topics/totals_hour" and not in_folder.on_kafka
+
+
+def test_streamed_publishing_equals_batch_publishing(spark, odd):
+    def decoded(df):
+        return _rows(decode_sales(df, keep=("key",)))
+
+    assert decoded(jobs.publish_sales_stream(spark, odd)) == \
+        decoded(publishing.publish_sales(spark, odd))
+
+
+def test_the_last_changelog_row_of_each_key_is_its_total(spark, odd):
+    rows = jobs.update_changelog(spark, odd)
+    last = rows.groupBy("report", "report_key").agg(
+        F.max_by("total_sales", "batch_id").alias("total_sales"))
+    assert_same_rows(last, duck(odd), jobs.PROCESS_STREAM_SQL)
