@@ -128,3 +128,11 @@ def test_any_split_and_order_of_merges_gives_the_peaks(spark, odd, data):
     messages = read_table(spark, odd, "rollup_messages")
     merged = snapshot_store.merge_in_batches(spark, messages, store, batches, order=order + repeat)
     assert normalise(tuple(r) for r in merged.collect()) == _peaks_of(spark, odd)
+
+
+def test_rebuilding_reports_adds_a_version_and_reads_the_newest(spark, odd, scratch):
+    out = os.path.join(scratch, "reports")
+    first = normalise(tuple(r) for r in changelog_reports.rebuild_reports(spark, odd, out).collect())
+    second = normalise(tuple(r) for r in changelog_reports.rebuild_reports(spark, odd, out).collect())
+    assert first == second and changelog_reports.latest_report_version(spark, out) == 2
+    assert sorted(os.listdir(out))[:2] == ["version=000000000001", "version=000000000002"]

@@ -7,6 +7,7 @@ subquery; the reports are ordered by key only at the end.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,28 +140,50 @@ def report_rows(peaks: DataFrame) -> DataFrame:
     return day.unionByName(shared("brand")).unionByName(shared("payment")).unionByName(hour)
 
 
-def write_reports(peaks: DataFrame, out_dir: str) -> None:
-    """Write the four report tables in one job, one folder per report (``report=<name>``)."""
-    report_rows(peaks).write.mode("overwrite").partitionBy("report").parquet(out_dir)
+def write_reports(peaks: DataFrame, out_dir: str, version: int) -> None:
+    """Write the four report tables as ``version`` below ``out_dir``, in one job.
 
-
-def rebuild_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Read every totals topic in full, rebuild the four report tables, return them by key."""
-    write_reports(_peaks(spark, tables_dir), out_dir)
-    return read_reports(spark, out_dir)
+    Each version is its own folder (``version=<n>/report=<name>``); writing a
+    version again replaces that folder only, so a repeated refresh is
+    idempotent and nothing else below ``out_dir`` is touched.
+    """
+    (report_rows(peaks).write.mode("overwrite").partitionBy("report")
+     .parquet(f"{out_dir}/version={version:012d}"))
 
 
 REPORT_TABLE_SCHEMA = T.StructType([
     T.StructField("report_key", T.StringType()), T.StructField("label", T.StringType()),
     T.StructField("total_sales", T.DoubleType()), T.StructField("share", T.DoubleType()),
-    T.StructField("report", T.StringType()),
+    T.StructField("version", T.LongType()), T.StructField("report", T.StringType()),
 ])
 
 
+def _report_versions(spark: SparkSession, out_dir: str) -> DataFrame:
+    try:
+        return spark.read.schema(REPORT_TABLE_SCHEMA).parquet(out_dir)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], REPORT_TABLE_SCHEMA)
+
+
+def latest_report_version(spark: SparkSession, out_dir: str) -> int:
+    """The newest report version below ``out_dir`` (0 when there is none)."""
+    latest = _report_versions(spark, out_dir).agg(F.max("version")).first()[0]
+    return int(latest) if latest is not None else 0
+
+
 def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The report tables written at ``out_dir``, ordered by report and key."""
-    reports = spark.read.schema(REPORT_TABLE_SCHEMA).parquet(out_dir)
-    return reports.select("report", "report_key", "label", "total_sales", "share").orderBy(*REPORT_KEY)
+    """The newest version of the report tables below ``out_dir``, ordered by report and key."""
+    versions = _report_versions(spark, out_dir)
+    newest = versions.where(F.col("version") == versions.select(F.max("version")).scalar())
+    return newest.select("report", "report_key", "label", "total_sales", "share").orderBy(*REPORT_KEY)
+
+
+def rebuild_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Read every totals topic in full and write the next version of the four report tables."""
+    write_reports(_peaks(spark, tables_dir), out_dir, latest_report_version(spark, out_dir) + 1)
+    return read_reports(spark, out_dir)
 
 
 def refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

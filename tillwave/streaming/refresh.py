@@ -42,12 +42,16 @@ def running_peaks(changelog_stream: DataFrame) -> DataFrame:
 
 def start_report_refresh(spark: SparkSession, changelogs: Topic, out_dir: str, checkpoint: str,
                          seconds: int = DEFAULT_REFRESH_SECONDS) -> StreamingQuery:
-    """Start rewriting the report tables at ``out_dir`` every ``seconds``."""
+    """Start rewriting the report tables at ``out_dir`` every ``seconds``.
+
+    Trigger ``n`` writes report version ``n + 1``; a folder of reports should be
+    kept by one refresher (timed or on demand), so that versions follow triggers.
+    """
     peaks = running_peaks(changelogs.read_stream(spark))
 
     def rebuild(snapshot: DataFrame, batch_id: int) -> None:
         current = snapshot.persist()
-        write_reports(current, out_dir)
+        write_reports(current, out_dir, batch_id + 1)
         current.unpersist()
 
     writer = (peaks.writeStream.outputMode("complete").foreachBatch(rebuild)
