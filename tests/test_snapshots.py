@@ -87,8 +87,8 @@ def test_merging_batches_in_any_order_and_twice_gives_the_peaks(spark, odd, scra
     merged = snapshot_store.merge_in_batches(spark, messages, store, 5, order=[3, 0, 4, 1, 2])
     assert normalise(tuple(r) for r in merged.collect()) == _peaks_of(spark, odd)
     version = snapshot_store.current_version(spark, store)
-    staged = spark.read.parquet(os.path.join(store, "incoming"))
-    again = snapshot_store.merge_batch(spark, staged.where(F.col("batch") == 2).drop("batch"), store)
+    batch_two = snapshot_store.offset_batches(messages, 5).where(F.col("batch") == 2).drop("batch")
+    again = snapshot_store.merge_batch(spark, batch_two, store)
     assert again == version
     assert normalise(tuple(r) for r in snapshot_store.stored_snapshot(spark, store).collect()) == \
         _peaks_of(spark, odd)
@@ -99,7 +99,7 @@ def test_the_ledger_records_the_applied_ranges(spark, scratch):
                                   ("totals_payment", "cash", 3.0)])
     store = os.path.join(scratch, "store")
     snapshot_store.merge_batch(spark, messages.where(F.col("offset") != 1), store)
-    ranges = sorted(tuple(r) for r in snapshot_store.ledger(spark, store).collect())
+    ranges = sorted(tuple(r)[:5] for r in snapshot_store.ledger(spark, store).collect())
     assert ranges == [("totals_brand", 0, 0, 0, 1), ("totals_payment", 0, 2, 2, 1)]
     snapshot_store.merge_batch(spark, messages, store)
     stored = {r.report_key: r.total_sales
@@ -110,9 +110,9 @@ def test_the_ledger_records_the_applied_ranges(spark, scratch):
 def test_a_merge_cut_off_before_its_ledger_entry_is_redone(spark, scratch):
     messages = _changelog(spark, [("totals_brand", "Acme", 5.0)])
     store = os.path.join(scratch, "store")
-    # A snapshot version written without its ledger rows, as after a crash mid-merge.
+    # A snapshot written without its ledger rows, as after a crash mid-merge.
     spark.createDataFrame([("brand", "Acme", 999.0)], snapshot_store.SNAPSHOT_SCHEMA).write.parquet(
-        os.path.join(store, "snapshot", "version=1"))
+        os.path.join(store, "snapshot", "version=000000000001-cut-off"))
     assert snapshot_store.merge_batch(spark, messages, store) == 1
     stored = [tuple(r) for r in snapshot_store.stored_snapshot(spark, store).collect()]
     assert stored == [("brand", "Acme", 5.0)]

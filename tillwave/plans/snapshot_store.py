@@ -7,18 +7,20 @@ the messages into batches and any order of the batches.
 
 The store is two Parquet tables below one folder:
 
-* ``snapshot/version=<n>``: the whole snapshot after the n-th merge;
+* ``snapshot/<attempt>``: the whole snapshot written by one merge attempt;
 * ``ledger``: which offsets each merge applied, per topic and partition, as
-  ranges. Messages inside an applied range are skipped, so a batch applied
-  twice changes nothing.
+  ranges, with the merge's version and the folder of its snapshot. Messages
+  inside an applied range are skipped, so a batch applied twice changes nothing.
 
-A merge writes the new snapshot version first and appends its ledger rows
-last; a merge cut off in between leaves the ledger unchanged and is redone in
-full next time (rewriting the same version).
+A merge writes its snapshot to a folder of its own first and appends its ledger
+rows last, which is the commit; a merge cut off in between leaves an orphaned
+folder that no reader looks at, and is redone in full next time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ from tillwave.sources.tables import read_table
 LEDGER_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("first_offset", T.LongType()), T.StructField("last_offset", T.LongType()),
-    T.StructField("version", T.LongType()),
+    T.StructField("version", T.LongType()), T.StructField("snapshot", T.StringType()),
 ])
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("report", T.StringType()), T.StructField("report_key", T.StringType()),
@@ -57,21 +59,25 @@ def ledger(spark: SparkSession, store_dir: str) -> DataFrame:
     return _read_or_empty(spark, f"{store_dir}/ledger", LEDGER_SCHEMA)
 
 
+def _latest(applied: DataFrame) -> tuple[int, str | None]:
+    row = applied.agg(F.max("version"), F.max_by("snapshot", "version")).first()
+    return (int(row[0]), row[1]) if row[0] is not None else (0, None)
+
+
 def current_version(spark: SparkSession, store_dir: str, applied: DataFrame | None = None) -> int:
     """The version written by the last completed merge (0 before the first)."""
-    applied = ledger(spark, store_dir) if applied is None else applied
-    latest = applied.agg(F.max("version")).first()[0]
-    return int(latest) if latest is not None else 0
+    return _latest(ledger(spark, store_dir) if applied is None else applied)[0]
 
 
-def stored_snapshot(spark: SparkSession, store_dir: str, version: int | None = None) -> DataFrame:
-    """The snapshot as of merge ``version`` (default: the last completed one)."""
-    if version is None:
-        version = current_version(spark, store_dir)
-    if version == 0:
+def _snapshot_at(spark: SparkSession, store_dir: str, folder: str | None) -> DataFrame:
+    if folder is None:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    table = spark.read.parquet(f"{store_dir}/snapshot")
-    return table.where(F.col("version") == version).select("report", "report_key", "total_sales")
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{store_dir}/snapshot/{folder}")
+
+
+def stored_snapshot(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The snapshot as of the last completed merge (empty before the first)."""
+    return _snapshot_at(spark, store_dir, _latest(ledger(spark, store_dir))[1])
 
 
 def unapplied(messages: DataFrame, applied: DataFrame) -> DataFrame:
@@ -104,17 +110,19 @@ def offset_ranges(messages: DataFrame) -> DataFrame:
 def merge_batch(spark: SparkSession, messages: DataFrame, store_dir: str) -> int:
     """Merge one batch of totals messages into the store; return the version now current."""
     applied = ledger(spark, store_dir)
-    version = current_version(spark, store_dir, applied)
+    version, folder = _latest(applied)
     fresh = unapplied(messages.select("topic", "partition", "offset", "value"), applied).persist()
     try:
         if fresh.isEmpty():
             return version
         incoming = peak_totals(decode_changelog(fresh).where(F.col("report").isNotNull()))
-        merged = (stored_snapshot(spark, store_dir, version).unionByName(incoming)
+        merged = (_snapshot_at(spark, store_dir, folder).unionByName(incoming)
                   .groupBy(*REPORT_KEY).agg(F.max("total_sales").alias("total_sales")))
         new_version = version + 1
-        merged.write.mode("overwrite").parquet(f"{store_dir}/snapshot/version={new_version}")
+        attempt = f"version={new_version:012d}-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("errorifexists").parquet(f"{store_dir}/snapshot/{attempt}")
         (offset_ranges(fresh).withColumn("version", F.lit(new_version).cast("long"))
+         .withColumn("snapshot", F.lit(attempt))
          .write.mode("append").parquet(f"{store_dir}/ledger"))
         return new_version
     finally:
@@ -134,11 +142,11 @@ def merge_in_batches(spark: SparkSession, messages: DataFrame, store_dir: str, b
                      order: list[int] | None = None) -> DataFrame:
     """Split ``messages`` into offset-range batches and merge them one by one.
 
-    The batched messages are written once, partitioned by batch, so each merge
-    reads only its own batch.
+    The batched messages are written once, partitioned by batch, to a folder of
+    this call's own, so each merge reads only its own batch.
     """
-    staged_dir = f"{store_dir}/incoming"
-    offset_batches(messages, batches).write.mode("overwrite").partitionBy("batch").parquet(staged_dir)
+    staged_dir = f"{store_dir}/incoming/{uuid.uuid4().hex[:12]}"
+    offset_batches(messages, batches).write.mode("errorifexists").partitionBy("batch").parquet(staged_dir)
     staged = spark.read.parquet(staged_dir)
     for batch in order if order is not None else range(batches):
         merge_batch(spark, staged.where(F.col("batch") == batch).drop("batch"), store_dir)
