@@ -137,8 +137,8 @@ def land_segments(messages: DataFrame, folder: str, segments: int, segment: Colu
     Rows of a segment go to one task, which writes them under ``segment=<n>``;
     a stream over the folder with ``max_per_trigger=1`` then takes one segment
     per micro-batch, which replays the table in a chosen order and batch split.
-    The message columns are kept as they are.
+    The message columns are kept as they are; an existing publish is never replaced.
     """
     staged = messages.select(*MESSAGE_COLUMNS, segment.alias("segment"))
-    (staged.repartition(segments, "segment").write.mode("overwrite").partitionBy("segment")
+    (staged.repartition(segments, "segment").write.mode("errorifexists").partitionBy("segment")
      .parquet(f"{folder}/batch={publish_id:012d}"))
