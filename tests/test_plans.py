@@ -76,3 +76,18 @@ def test_the_command_line_writes_a_job_result(spark, sf0001, scratch):
     written = spark.read.parquet(out)
     assert written.columns == ["productBrand", "total_sales"]
     assert written.count() == archive_reports.revenue_by_brand(spark, sf0001).count()
+
+
+def test_a_hot_key_is_pre_aggregated_before_the_shuffle(spark, sf0001, scratch):
+    import os
+
+    # Invented archive rows: one account holds a third of all sales.
+    rows = [("hot" if i % 3 == 0 else f"c{i}", float(i)) for i in range(3000)]
+    tables = os.path.join(scratch, "tables")
+    spark.createDataFrame(rows, "customerId string, totalPrice double").write.parquet(
+        os.path.join(tables, "sale_archive.parquet"))
+    result = archive_reports.customer_revenue(spark, tables)
+    plan = _plan(result)
+    assert plan.index("partial_sum") > plan.index("Exchange hashpartitioning(customerId")
+    hot = result.where("customerId = 'hot'").first()
+    assert (hot.transactions, hot.total_sales) == (1000, float(sum(range(0, 3000, 3))))
