@@ -154,3 +154,11 @@ def test_the_last_changelog_row_of_each_key_is_its_total(spark, odd):
     last = rows.groupBy("report", "report_key").agg(
         F.max_by("total_sales", "batch_id").alias("total_sales"))
     assert_same_rows(last, duck(odd), jobs.PROCESS_STREAM_SQL)
+
+
+def test_rollups_read_straight_from_the_topic_give_the_same_totals(spark, odd, scratch):
+    layout = processing.Layout(os.path.join(scratch, "job"))
+    queries = processing.start_topic_rollups(spark, jobs.landed_sales_topic(odd), layout,
+                                             dict.fromkeys(("brand", "day", "hour", "payment")))
+    await_all(spark, queries)
+    assert_same_rows(processing.published_totals(spark, layout), duck(odd), jobs.PROCESS_STREAM_SQL)

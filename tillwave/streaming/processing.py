@@ -20,7 +20,12 @@ from tillwave.operators.messages import decode_changelog, decode_sales
 from tillwave.schemas import SALE_SCHEMA
 from tillwave.sources.files import ensure_folder
 from tillwave.sources.topics import Topic
-from tillwave.streaming.archive import archive_stream_source, archive_to_files, read_archive
+from tillwave.streaming.archive import (
+    archive_stream_source,
+    archive_to_files,
+    archive_to_jdbc,
+    read_archive,
+)
 from tillwave.streaming.totals import TOTALS_TOPICS, publish_totals, running_totals, stream_fields
 from tillwave.streaming.triggers import DEFAULT_INTERVAL, await_all, run_until_caught_up
 
@@ -75,16 +80,43 @@ def start_rollups(spark: SparkSession, layout: Layout, intervals: dict[str, str
     return queries
 
 
+def start_topic_rollups(spark: SparkSession, sales_topic: Topic, layout: Layout,
+                        intervals: dict[str, str | None],
+                        max_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start the four running totals straight from the sales topic, one checkpoint each.
+
+    Each decodes only the fields it needs. This serves deployments whose archive
+    is a database table, which a stream cannot read back.
+    """
+    queries = []
+    for rollup in rollups.LIVE_ROLLUPS:
+        sales = decode_sales(sales_topic.read_stream(spark, max_per_trigger),
+                             fields=stream_fields(rollup))
+        queries.append(publish_totals(
+            running_totals(sales, rollup), rollup, layout.totals_topic(rollup.report),
+            layout.checkpoint(f"totals_{rollup.report}"), intervals[rollup.report]))
+    return queries
+
+
 def live_intervals(interval: str = DEFAULT_INTERVAL) -> dict[str, str | None]:
     return {"brand": AS_FAST_AS_POSSIBLE, "day": AS_FAST_AS_POSSIBLE,
             "hour": AS_FAST_AS_POSSIBLE, "payment": interval}
 
 
 def start_processing(spark: SparkSession, sales_topic: Topic, layout: Layout,
-                     interval: str = DEFAULT_INTERVAL) -> list[StreamingQuery]:
-    """Start all five queries on their production triggers; they run until stopped."""
-    archive = start_archive(spark, sales_topic, layout, interval)
-    return [archive, *start_rollups(spark, layout, live_intervals(interval))]
+                     interval: str = DEFAULT_INTERVAL,
+                     jdbc: dict[str, str] | None = None) -> list[StreamingQuery]:
+    """Start all five queries on their production triggers; they run until stopped.
+
+    With ``jdbc`` options the archive is a database table (see
+    ``archive.jdbc_options``) and the rollups read the topic themselves.
+    """
+    if jdbc is None:
+        archive = start_archive(spark, sales_topic, layout, interval)
+        return [archive, *start_rollups(spark, layout, live_intervals(interval))]
+    sales = decode_sales(sales_topic.read_stream(spark))
+    archive = archive_to_jdbc(sales, jdbc, layout.checkpoint("archive"), interval)
+    return [archive, *start_topic_rollups(spark, sales_topic, layout, live_intervals(interval))]
 
 
 def run_processing(spark: SparkSession, sales_topic: Topic, layout: Layout) -> None:
