@@ -63,7 +63,7 @@ def test_topic_filters_reach_the_scan(spark, sf0001):
 def test_the_command_line_knows_every_job():
     from tillwave.catalog_of_jobs import JOBS
 
-    assert len(JOBS) == 56 and all(callable(job) for job in JOBS.values())
+    assert len(JOBS) == 58 and all(callable(job) for job in JOBS.values())
 
 
 def test_the_command_line_writes_a_job_result(spark, sf0001, scratch):

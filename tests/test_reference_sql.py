@@ -51,6 +51,8 @@ CASES = [
     (quality.late_sales, quality.LATE_SALES_SQL),
     (quality.redelivered_messages, quality.REDELIVERED_MESSAGES_SQL),
     (quality.top_products, quality.TOP_PRODUCTS_SQL),
+    (quality.customer_activity, quality.CUSTOMER_ACTIVITY_SQL),
+    (quality.basket_sizes, quality.BASKET_SIZES_SQL),
 ]
 
 

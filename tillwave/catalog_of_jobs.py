@@ -41,7 +41,8 @@ JOBS: dict[str, Job] = {
     "decode_changelog": changelog_reports.decode_changelog_messages,
     "snapshot_merge": snapshot_store.snapshot_merge,
     **_public_jobs(sales_quality, [
-        "refunds_by_brand", "late_sales", "redelivered_messages", "top_products"]),
+        "refunds_by_brand", "late_sales", "redelivered_messages", "top_products",
+        "customer_activity", "basket_sizes"]),
     **_public_jobs(stream_jobs, [
         "archive_stream", "restart_archive_stream", "brand_totals_stream", "day_totals_stream",
         "hour_totals_stream", "payment_totals_stream", "month_totals_stream", "late_rows_stream",

@@ -118,3 +118,41 @@ FROM (SELECT productId, count(*) AS transactions, sum(totalPrice) AS total_sales
 ORDER BY total_sales DESC NULLS LAST, productId
 LIMIT {TOP_PRODUCTS}
 """
+
+
+def customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and latest purchase and the number of active UTC days per customer account.
+
+    Active days are a distinct count, which Spark plans in two phases: rows first
+    collapse to one per (account, day) in every task, so an account holding a
+    third of all rows reaches the second shuffle as one row per day per task.
+    """
+    archive = read_table(spark, tables_dir, "sale_archive")
+    return archive.groupBy("customerId").agg(
+        F.min("transactionDate").alias("first_purchase"),
+        F.max("transactionDate").alias("latest_purchase"),
+        F.countDistinct(utc_date("transactionDate")).alias("active_days"),
+        F.count(F.lit(1)).alias("transactions"))
+
+
+CUSTOMER_ACTIVITY_SQL = """
+SELECT customerId, timezone('UTC', min(transactionDate)) AS first_purchase,
+       timezone('UTC', max(transactionDate)) AS latest_purchase,
+       count(DISTINCT CAST(timezone('UTC', transactionDate) AS DATE)) AS active_days,
+       count(*) AS transactions
+FROM sale_archive GROUP BY 1
+"""
+
+
+def basket_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sales of each quantity each payment method sees, returns and nulls included."""
+    archive = read_table(spark, tables_dir, "sale_archive")
+    return archive.groupBy(F.col("paymentMethod").alias("payment_method"), "productQuantity").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("totalPrice").alias("total_sales"))
+
+
+BASKET_SIZES_SQL = """
+SELECT paymentMethod AS payment_method, productQuantity, count(*) AS sales,
+       sum(totalPrice) AS total_sales
+FROM sale_archive GROUP BY 1, 2
+"""
