@@ -53,6 +53,13 @@ def test_a_dimension_over_the_bound_is_not_broadcast(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
+def test_a_dimension_over_the_byte_bound_is_not_broadcast(spark, sf0001):
+    catalog = read_table(spark, sf0001, "product_catalog")
+    hinted = bounded_broadcast(catalog, max_bytes=1000)
+    assert "broadcast" not in hinted._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" in bounded_broadcast(catalog)._jdf.queryExecution().logical().toString().lower()
+
+
 def test_topic_filters_reach_the_scan(spark, sf0001):
     one = _plan(changelog_rows(spark, sf0001, ("brand",)))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,totals_brand)]" in one

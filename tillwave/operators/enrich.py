@@ -9,22 +9,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwave.schemas import SALE_COLUMNS
 
-# Largest dimension, in rows, that is broadcast to every executor.
+# Largest dimension broadcast to every executor: rows, and bytes of payload.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 CATALOG_ATTRIBUTES = ["productId", "productName", "productBrand", "productPrice"]
 
 
-def bounded_broadcast(dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``dimension`` with a broadcast hint if it holds at most ``max_rows`` rows.
+def _row_bytes(dimension: DataFrame):
+    """Payload bytes of a row: text and binary by length, other values at 8 bytes."""
+    sizes = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+             if isinstance(f.dataType, (T.StringType, T.BinaryType)) else F.lit(8)
+             for f in dimension.schema.fields]
+    return sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
+
+
+def bounded_broadcast(dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``dimension`` with a broadcast hint if it holds at most ``max_rows`` rows and
+    ``max_bytes`` of payload.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap however
     large the table turns out to be; a larger table is left to the planner.
+    Long text (product names of several KB) counts by its length.
     """
-    fits = dimension.limit(max_rows + 1).count() <= max_rows
+    rows, payload = dimension.limit(max_rows + 1).agg(
+        F.count(F.lit(1)), F.sum(_row_bytes(dimension))).first()
+    fits = rows <= max_rows and (payload or 0) <= max_bytes
     return F.broadcast(dimension) if fits else dimension
 
 
