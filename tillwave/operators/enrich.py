@@ -1,7 +1,7 @@
 """Pricing sales from the product catalog.
 
 The catalog is a dimension table of a few hundred products, but nothing here
-assumes it: it is broadcast only after a bounded count proves it small, and
+assumes it: it is broadcast only after a bounded read proves it small, and
 otherwise joined by a shuffle (where AQE splits a hot product's partition).
 """
 
