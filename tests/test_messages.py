@@ -17,6 +17,7 @@ from tillwave.plans import publishing, sales_messages
 from tillwave.schemas import SALE_COLUMNS
 from tillwave.sources.tables import read_table
 
+# Sales messages in this file, the broken ones included, are made up for the tests.
 BASE = ('"transactionId": "t1", "productId": "P1", "productName": "Phone", "productBrand": "Acme", '
         '"customerId": "c1", "paymentMethod": "cash"')
 
@@ -76,6 +77,7 @@ def test_text_is_kept_as_sent(spark):
 
 
 @pytest.mark.parametrize("value", [
+    # Deliberately unreadable values, made up for the test.
     None, b"", b"null", b"{}", b"not json", b'{"transactionId": "t1"', b'[{"transactionId": "t1"}]',
     b'{"transactionId": "\xff\xfe"}',
 ])
@@ -131,6 +133,7 @@ def test_priced_and_unmatched_sales_cover_every_sale_once(spark, odd):
             + publishing.unmatched_sales(spark, odd).count()) == total
 
 
+# Running-total messages made up for the test, one truncated on purpose.
 @pytest.mark.parametrize("topic,value,key,total", [
     ("totals_brand", b'{"productBrand":"Arvena","total_sales":640500.0}', "Arvena", 640500.0),
     ("totals_brand", b'{"total_sales":99.0}', None, 99.0),

@@ -22,7 +22,10 @@ T0 = dt.datetime(2025, 4, 23, 10, 0, 0)
 
 
 def _changelog(spark, totals: list[tuple[str, str | None, float | None]]):
-    """Totals messages for (topic, key, total), one second apart, offsets in order."""
+    """Totals messages for (topic, key, total), one second apart, offsets in order.
+
+    The messages are made up for the tests.
+    """
     field = {"totals_brand": "productBrand", "totals_payment": "payment_method"}
     rows = []
     for i, (topic, key, total) in enumerate(totals):

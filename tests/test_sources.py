@@ -10,6 +10,7 @@ from tillwave.sources.topics import Topic
 
 
 def _messages(spark, n: int, parts: int = 3):
+    """Messages made up for the tests: key ``n``, value ``{"n": n}``."""
     return spark.range(n).repartition(parts).select(
         F.col("id").cast("string").cast("binary").alias("key"),
         F.format_string('{"n": %d}', "id").cast("binary").alias("value"))
