@@ -41,12 +41,14 @@ def publish_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 ENRICH_SALES_SQL = """
 SELECT s.transactionId, s.productId, c.productName, c.productBrand, c.productPrice,
        s.productQuantity, c.productPrice * s.productQuantity AS totalPrice, s.customerId,
-       s.transactionDate, s.paymentMethod
+       timezone('UTC', s.transactionDate) AS transactionDate, s.paymentMethod
 FROM unpriced_sales s JOIN product_catalog c ON s.productId = c.productId
 """
 
 UNMATCHED_SALES_SQL = """
-SELECT s.* FROM unpriced_sales s
+SELECT s.transactionId, s.productId, s.productQuantity, s.customerId,
+       timezone('UTC', s.transactionDate) AS transactionDate, s.paymentMethod
+FROM unpriced_sales s
 WHERE s.productId IS NULL
    OR NOT EXISTS (SELECT 1 FROM product_catalog c WHERE c.productId = s.productId)
 """

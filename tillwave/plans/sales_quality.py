@@ -111,7 +111,7 @@ def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TOP_PRODUCTS_SQL = f"""
-SELECT row_number() OVER (ORDER BY total_sales DESC NULLS LAST, productId) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY total_sales DESC NULLS LAST, productId) AS INTEGER) AS rank,
        productId, transactions, total_sales
 FROM (SELECT productId, count(*) AS transactions, sum(totalPrice) AS total_sales
       FROM sale_archive WHERE productId IS NOT NULL GROUP BY 1)
