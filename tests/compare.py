@@ -43,10 +43,20 @@ def normalise(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in row) for row in rows), key=_key)
 
 
+# DuckDB's name for each Spark result type.
+DUCK_TYPES = {
+    "IntegerType()": "INTEGER", "LongType()": "BIGINT", "DoubleType()": "DOUBLE",
+    "StringType()": "VARCHAR", "DateType()": "DATE", "TimestampType()": "TIMESTAMP",
+    "BooleanType()": "BOOLEAN", "BinaryType()": "BLOB",
+}
+
+
 def assert_same_rows(spark_df, con, sql: str) -> None:
-    """The Spark frame and the SQL give the same columns and the same multiset of rows."""
+    """The Spark frame and the SQL give the same columns, types and multiset of rows."""
     rel = con.sql(sql)
     assert list(spark_df.columns) == list(rel.columns), (spark_df.columns, rel.columns)
+    spark_types = [DUCK_TYPES.get(repr(f.dataType), repr(f.dataType)) for f in spark_df.schema.fields]
+    assert spark_types == [str(t) for t in rel.types], (spark_types, rel.types)
     got = normalise(tuple(r) for r in spark_df.collect())
     want = normalise(rel.fetchall())
     assert len(got) == len(want), (len(got), len(want))
