@@ -72,13 +72,13 @@ def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A message is identified by its key and a SHA-256 digest of its value, so the
     shuffle carries a short digest instead of the payload. Copies of one stored
-    row (same topic, partition and offset) are one delivery.
+    row (same topic, partition and offset) are one delivery. Messages without a
+    value carry nothing to compare and are left out.
     """
-    messages = read_table(spark, tables_dir, "transaction_messages")
-    digest = F.sha2(F.coalesce(F.col("value"), F.lit(b"")), 256)
-    has_value = F.col("value").isNotNull()
-    grouped = messages.groupBy("topic", "partition", "key", has_value.alias("has_value"),
-                               digest.alias("digest")).agg(
+    messages = read_table(spark, tables_dir, "transaction_messages").where(
+        F.col("value").isNotNull())
+    digest = F.sha2(F.col("value"), 256)
+    grouped = messages.groupBy("topic", "partition", "key", digest.alias("digest")).agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.countDistinct("offset").alias("deliveries"))
     return grouped.where(F.col("deliveries") > 1).select(
@@ -89,7 +89,8 @@ REDELIVERED_MESSAGES_SQL = """
 SELECT topic, "partition", key, min("offset") AS first_offset, max("offset") AS last_offset,
        count(DISTINCT "offset") AS deliveries
 FROM transaction_messages
-GROUP BY topic, "partition", key, value IS NOT NULL, sha256(coalesce(value, ''::BLOB))
+WHERE value IS NOT NULL
+GROUP BY topic, "partition", key, sha256(value)
 HAVING count(DISTINCT "offset") > 1
 """
 
