@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, duck, normalise
 from tillwave.operators import rollups
 from tillwave.operators.messages import decode_sales
-from tillwave.plans import changelog_reports, publishing
+from tillwave.plans import archive_reports, changelog_reports, publishing
 from tillwave.sources.tables import read_table
 from tillwave.sources.topics import Topic, kafka_sink_options, kafka_source_options
 from tillwave.streaming import jobs, processing, refresh
@@ -138,7 +138,8 @@ def test_totals_topics_go_to_kafka_when_brokers_are_named():
     assert (on_kafka.name, on_kafka.bootstrap_servers, on_kafka.folder) == (
         "totals_hour", "broker:29092", None)
     in_folder = processing.Layout("/shared/job").totals_topic("hour")
-    assert in_folder.folder == "/shared/job/topics/totals_hour" and not in_folder.on_kafka
+    assert in_folder.folder == "/shared/job/rollup_messages.parquet/changelog=totals_hour"
+    assert not in_folder.on_kafka
 
 
 def test_streamed_publishing_equals_batch_publishing(spark, odd):
@@ -162,3 +163,14 @@ def test_rollups_read_straight_from_the_topic_give_the_same_totals(spark, odd, s
                                              dict.fromkeys(("brand", "day", "hour", "payment")))
     await_all(spark, queries)
     assert_same_rows(processing.published_totals(spark, layout), duck(odd), jobs.PROCESS_STREAM_SQL)
+
+
+def test_batch_reports_run_on_the_processing_job_folder(spark, odd, scratch):
+    layout = processing.Layout(os.path.join(scratch, "job"))
+    processing.backfill(spark, jobs.landed_sales_topic(odd), layout)
+    con = duck(odd)
+    assert_same_rows(archive_reports.revenue_by_brand(spark, layout.root), con,
+                     jobs.BRAND_TOTALS_STREAM_SQL)
+    # One micro-batch per key, so each key's peak is its final total.
+    assert_same_rows(changelog_reports.brand_share(spark, layout.root), con,
+                     jobs.BRAND_REPORT_STREAM_SQL)

@@ -37,8 +37,11 @@ AS_FAST_AS_POSSIBLE = "0 seconds"
 class Layout:
     """Where one deployment of the processing job keeps its tables and checkpoints.
 
-    The totals topics go to Kafka when ``totals_servers`` names its brokers, and
-    to folder topics below ``root`` otherwise.
+    The archive is ``<root>/sale_archive.parquet`` and, unless ``totals_servers``
+    names Kafka brokers for them, the four totals topics live together in
+    ``<root>/rollup_messages.parquet`` (one ``changelog=<topic>`` folder each).
+    That is the layout the batch jobs read, so every archive report and every
+    serving report runs directly on ``root``.
     """
 
     root: str
@@ -46,7 +49,7 @@ class Layout:
 
     @property
     def archive_dir(self) -> str:
-        return f"{self.root}/archive"
+        return f"{self.root}/sale_archive.parquet"
 
     def checkpoint(self, query: str) -> str:
         return f"{self.root}/checkpoints/{query}"
@@ -55,7 +58,7 @@ class Layout:
         name = TOTALS_TOPICS[report]
         if self.totals_servers is not None:
             return Topic(name, bootstrap_servers=self.totals_servers)
-        return Topic(name, folder=f"{self.root}/topics/{name}")
+        return Topic(name, folder=f"{self.root}/rollup_messages.parquet/changelog={name}")
 
 
 def start_archive(spark: SparkSession, sales_topic: Topic, layout: Layout,
