@@ -41,3 +41,55 @@ def test_utc_buckets_match_python_on_a_non_utc_session(spark, micros):
     for r in rows:
         when = epoch + dt.timedelta(microseconds=micros[r.i])
         assert (r.text, r.day, r.hour) == (when.strftime("%Y-%m-%d %H:%M:%S"), when.date(), when.hour)
+
+
+# Generated sales messages, made up for the test: every field takes a JSON value of a
+# random type, or is missing, so the decode rules meet far more cases than the tables hold.
+_STRING_VALUES = st.one_of(st.text(max_size=8), st.integers(-10**6, 10**6), st.none())
+_NUMBER_VALUES = st.one_of(st.integers(-10**12, 10**12), st.floats(-1e9, 1e9, allow_nan=False),
+                           st.text(alphabet="0123456789.", max_size=6), st.none())
+_QUANTITY_VALUES = st.one_of(st.integers(-2**32, 2**32), st.floats(-100, 100, allow_nan=False),
+                             st.text(alphabet="0123456789x", max_size=4), st.none())
+_TIME_VALUES = st.one_of(
+    st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2060, 1, 1)).map(
+        lambda t: t.strftime("%Y-%m-%d %H:%M:%S")),
+    st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2060, 1, 1)).map(
+        lambda t: t.strftime("%Y-%m-%dT%H:%M:%S+07:00")),
+    st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2060, 1, 1)).map(
+        lambda t: t.strftime("%d/%m/%Y %H:%M")),
+    st.integers(0, 3_000_000_000), st.floats(0, 1e9, allow_nan=False), st.none())
+_FIELDS = {"transactionId": _STRING_VALUES, "productId": _STRING_VALUES,
+           "productName": _STRING_VALUES, "productBrand": _STRING_VALUES,
+           "productPrice": _NUMBER_VALUES, "productQuantity": _QUANTITY_VALUES,
+           "totalPrice": _NUMBER_VALUES, "customerId": _STRING_VALUES,
+           "transactionDate": _TIME_VALUES, "paymentMethod": _STRING_VALUES}
+_MISSING = object()
+_MESSAGE = st.fixed_dictionaries({name: st.one_of(st.just(_MISSING), values)
+                                  for name, values in _FIELDS.items()})
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(messages=st.lists(_MESSAGE, min_size=1, max_size=200))
+def test_decoding_generated_messages_agrees_with_the_sql(spark, messages):
+    import json
+    import os
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tests.compare import assert_same_rows, duck
+    from tillwave.plans import sales_messages
+
+    values = [json.dumps({k: v for k, v in m.items() if v is not _MISSING}).encode()
+              for m in messages]
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(pa.table({
+        "key": pa.array([None] * len(values), pa.binary()), "value": pa.array(values, pa.binary()),
+        "topic": ["pos_transactions"] * len(values), "partition": pa.array([0] * len(values), pa.int32()),
+        "offset": pa.array(range(len(values)), pa.int64()),
+        "timestamp": pa.array([0] * len(values), pa.timestamp("us", tz="UTC")),
+        "timestampType": pa.array([0] * len(values), pa.int32())}),
+        os.path.join(tables, "transaction_messages.parquet"))
+    assert_same_rows(sales_messages.decode_messages(spark, tables), duck(tables),
+                     sales_messages.DECODE_MESSAGES_SQL)
