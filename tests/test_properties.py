@@ -93,3 +93,64 @@ def test_decoding_generated_messages_agrees_with_the_sql(spark, messages):
         os.path.join(tables, "transaction_messages.parquet"))
     assert_same_rows(sales_messages.decode_messages(spark, tables), duck(tables),
                      sales_messages.DECODE_MESSAGES_SQL)
+
+
+# Generated running-total messages, made up for the test, some cut short on purpose.
+_TOTAL_TOPICS = {"totals_brand": "productBrand", "totals_payment": "payment_method",
+                 "totals_day": "transaction_date", "totals_hour": "transaction_hour"}
+_KEY_TEXT = {
+    "productBrand": st.one_of(st.text(max_size=6), st.none()),
+    "payment_method": st.one_of(st.text(max_size=6), st.none()),
+    "transaction_date": st.dates(dt.date(2020, 1, 1), dt.date(2030, 1, 1)).map(str),
+    "transaction_hour": st.datetimes(dt.datetime(2020, 1, 1), dt.datetime(2030, 1, 1)).map(
+        lambda t: t.strftime("%Y-%m-%dT%H:00:00.000Z")),
+}
+_TOTAL = st.one_of(st.integers(-10**9, 10**9).map(float), st.floats(-1e12, 1e12, allow_nan=False),
+                   st.none())
+
+
+@st.composite
+def _changelog_message(draw):
+    topic = draw(st.sampled_from(sorted(_TOTAL_TOPICS)))
+    field = _TOTAL_TOPICS[topic]
+    body = {}
+    if draw(st.booleans()):
+        body[field] = draw(_KEY_TEXT[field])
+    total = draw(_TOTAL)
+    if total is not None:
+        body["total_sales"] = total
+    import json
+
+    text = json.dumps(body)
+    if draw(st.integers(0, 9)) == 0:
+        text = text[: len(text) // 2]
+    return topic, text.encode()
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(messages=st.lists(_changelog_message(), min_size=1, max_size=200))
+def test_decoding_generated_totals_agrees_with_the_sql(spark, messages):
+    import os
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tests.compare import assert_same_rows, duck
+    from tillwave.plans import changelog_reports
+
+    n = len(messages)
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(pa.table({
+        "key": pa.array([None] * n, pa.binary()),
+        "value": pa.array([v for _, v in messages], pa.binary()),
+        "topic": [t for t, _ in messages], "partition": pa.array([0] * n, pa.int32()),
+        "offset": pa.array(range(n), pa.int64()),
+        "timestamp": pa.array(range(n), pa.timestamp("s", tz="UTC")),
+        "timestampType": pa.array([0] * n, pa.int32())}),
+        os.path.join(tables, "rollup_messages.parquet"))
+    con = duck(tables)
+    assert_same_rows(changelog_reports.decode_changelog_messages(spark, tables), con,
+                     changelog_reports.DECODE_CHANGELOG_SQL)
+    assert_same_rows(changelog_reports.latest_snapshot(spark, tables), con,
+                     changelog_reports.LATEST_SNAPSHOT_SQL)
