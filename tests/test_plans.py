@@ -30,6 +30,27 @@ def test_no_python_evaluation_in_any_plan(spark, sf0001, job):
         assert python_node not in plan
 
 
+@pytest.mark.parametrize("job", BATCH_JOBS + [
+    archive_reports.product_revenue, changelog_reports.refresh_reports,
+    changelog_reports.grand_total, changelog_reports.hourly_report,
+], ids=lambda j: j.__name__)
+def test_no_cross_product_or_nested_loop_join(spark, sf0001, job):
+    plan = _plan(job(spark, sf0001))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_applied_offset_ranges_join_on_topic_and_partition(spark, sf0001, scratch):
+    import os
+
+    from tillwave.plans import snapshot_store
+
+    store = os.path.join(scratch, "store")
+    messages = read_table(spark, sf0001, "rollup_messages")
+    snapshot_store.merge_batch(spark, messages, store)
+    plan = _plan(snapshot_store.unapplied(messages, snapshot_store.ledger(spark, store)))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
 def test_rollups_read_only_their_columns(spark, sf0001):
     plan = _plan(archive_reports.revenue_by_payment(spark, sf0001))
     assert "ReadSchema: struct<totalPrice:double,paymentMethod:string>" in plan
