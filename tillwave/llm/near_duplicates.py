@@ -192,7 +192,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                     .join(degree, "set_id", "left")
                     .withColumn("root", F.coalesce("root", "set_id")), "rooted-classes")
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    classes = rooted.join(ids, "root").select("set_id", "class_id", "copies", "links")
+    classes = stored(rooted.join(ids, "root").select("set_id", "class_id", "copies", "links"),
+                     "class-ids")
     return signed.join(classes, "set_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("copies", F.lit(1)).alias("copies"), F.coalesce("links", F.lit(0)).alias("links"))
@@ -204,9 +205,11 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Columns are unchanged. Texts without words stay, repeated rows of them once.
     """
     signed, _, roots = _groups(docs)
-    grouped = signed.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    kept = grouped.groupBy(F.coalesce("root", "set_id", "row_key").alias("group")).agg(
+    # Copies are reduced to one row per set before the join, so no large group meets there.
+    sets = signed.groupBy(F.coalesce("set_id", "row_key").alias("node")).agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    kept = sets.join(roots, "node", "left").groupBy(F.coalesce("root", "node").alias("group")).agg(
+        F.min("first").alias("first"))
     rows = docs.select(row_key(docs).alias("row_key"), packed(docs))
     return (rows.join(kept.select("first.row_key"), "row_key").dropDuplicates(["row_key"])
             .select("row.*"))
