@@ -127,8 +127,11 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = LISTED_RUL
     judged = judged.withColumn("listed", F.element_at(verdicts, F.col("rule")))
     mined = mine_rules(judged.where("rule is not null")
                        .select("tokens", F.col("listed").alias("verdict")))
-    matches = match_rules(judged.where("rule is null"), mined).withColumnRenamed("tokens", "of")
-    found = judged.join(matches, F.when(F.col("rule").isNull(), F.col("tokens")) == F.col("of"), "left")
+    unlisted = judged.where("rule is null")
+    matches = bounded_broadcast(stored(match_rules(unlisted, mined), "url-matches"))
+    listed = judged.where("rule is not null").withColumns(
+        {c: F.lit(None).cast(matches.schema[c].dataType) for c in ("mined_verdict", "confidence", "mined_rule")})
+    found = unlisted.join(matches, "tokens", "left").unionByName(listed)
     return found.select("row", "host", "path", "rule",
                         F.coalesce("listed", "mined_verdict", F.lit(DEFAULT_VERDICT)).alias("verdict"),
                         "mined_rule", "confidence")
