@@ -24,10 +24,9 @@ def spark() -> SparkSession:
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -16,7 +16,7 @@ from tests.compare import assert_same_rows, duck, normalise
 from tillwave.operators import rollups
 from tillwave.operators.messages import decode_sales
 from tillwave.plans import archive_reports, changelog_reports, publishing
-from tillwave.sources.tables import read_table
+from tillwave.sources.tables import read_table, stream_path
 from tillwave.sources.topics import Topic, kafka_sink_options, kafka_source_options
 from tillwave.streaming import jobs, processing, refresh
 from tillwave.streaming.archive import jdbc_options
@@ -82,7 +82,7 @@ def test_a_failing_query_ends_the_wait_and_is_reported(spark, scratch):
 
 
 def test_the_timed_refresh_writes_the_reports(spark, odd, scratch):
-    changelogs = Topic("totals", folder=odd, file_glob="rollup_messages.parquet")
+    changelogs = Topic("totals", folder=stream_path(odd, "rollup_messages"))
     out = os.path.join(scratch, "reports")
     query = refresh.start_report_refresh(spark, changelogs, out, os.path.join(scratch, "ck"), 5)
     try:

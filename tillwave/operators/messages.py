@@ -20,7 +20,9 @@ from tillwave.schemas import CHANGELOG_VALUE_SCHEMA, SALE_COLUMNS, SALE_SCHEMA
 # Wire format of timestamps written by the producer: second precision, UTC, no zone.
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Options for decoding: zone-less times are UTC, whatever the session zone.
-DECODE_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
+# Single quotes, NaN and Infinity are not JSON.
+DECODE_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                  "allowNonNumericNumbers": "false"}
 ENCODE_OPTIONS = {"timeZone": "UTC", "timestampFormat": WIRE_TIME_FORMAT}
 
 # Topic of each running-total report, as the totals job names them.
@@ -42,11 +44,21 @@ def message_text(value: Column | str = "value") -> Column:
 # The two text forms a sale time may take: the producer's wire format (UTC),
 # and ISO-8601 with a zone offset.
 WIRE_TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-ISO_OFFSET_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_OFFSET_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 # Epoch seconds from year 1 to year 9999.
 EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """``text`` parsed as exactly one JSON object; null if it is anything else.
+
+    The parser stops at the end of the first value it finds, so text is parsed as the only
+    element of an array: whatever follows the object makes the array unreadable or longer.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), DECODE_OPTIONS)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
 def sale_schema(fields: list[str] | None = None) -> T.StructType:
     """The sale schema as parsed, narrowed to ``fields`` so the parser converts only those.
 
@@ -74,7 +86,8 @@ def sale_time(value: Column) -> Column:
     return (F.when(kind == "BIGINT", epoch)
             .when((kind == "STRING") & text.rlike(WIRE_TIME_TEXT),
                   F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
-            .when((kind == "STRING") & text.rlike(ISO_OFFSET_TEXT), text.try_cast("timestamp")))
+            .when((kind == "STRING") & text.rlike(ISO_OFFSET_TEXT),
+                  F.regexp_replace(text, r"(T\d{2}:\d{2})(?=[Z+-])", "$1:00").try_cast("timestamp")))
 
 
 def decode_sales(messages: DataFrame, keep: tuple[str, ...] = (),
@@ -85,7 +98,7 @@ def decode_sales(messages: DataFrame, keep: tuple[str, ...] = (),
     the default is all ten, in wire order.
     """
     schema = sale_schema(fields)
-    parsed = F.from_json(message_text("value"), schema, DECODE_OPTIONS).alias("sale")
+    parsed = json_object(message_text("value"), schema).alias("sale")
     columns = [sale_time(F.col("sale.transactionDate")).alias("transactionDate")
                if f.name == "transactionDate" else F.col(f"sale.{f.name}")
                for f in schema.fields]
@@ -124,7 +137,7 @@ def decode_changelog(messages: DataFrame, report_topics: dict[str, str] = REPORT
     method as sent, the day as ``yyyy-MM-dd``, the hour as ``yyyy-MM-dd HH:mm:ss``
     in UTC, the month as ``yyyy-MM``. An unreadable value leaves both null.
     """
-    parsed = F.from_json(message_text("value"), CHANGELOG_VALUE_SCHEMA, DECODE_OPTIONS)
+    parsed = json_object(message_text("value"), CHANGELOG_VALUE_SCHEMA)
     report = None
     for topic, name in report_topics.items():
         is_topic = F.col("topic") == topic

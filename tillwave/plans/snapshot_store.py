@@ -25,6 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tillwave.operators.enrich import bounded_broadcast
 from tillwave.operators.messages import decode_changelog
@@ -95,16 +96,22 @@ def unapplied(messages: DataFrame, applied: DataFrame) -> DataFrame:
 
 
 def offset_ranges(messages: DataFrame) -> DataFrame:
-    """Applied offsets as ranges: one per contiguous partition, single offsets otherwise."""
-    spans = messages.groupBy(*POSITION).agg(
-        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
-        F.countDistinct("offset").alias("distinct"))
-    whole = spans.where(F.col("distinct") == F.col("last_offset") - F.col("first_offset") + 1)
-    gappy = spans.where(F.col("distinct") != F.col("last_offset") - F.col("first_offset") + 1)
-    singles = (messages.join(gappy.select(*POSITION), on=POSITION, how="left_semi")
-               .select(*POSITION, F.col("offset").alias("first_offset"),
-                       F.col("offset").alias("last_offset")).distinct())
-    return whole.select(*POSITION, "first_offset", "last_offset").unionByName(singles)
+    """Applied offsets as unbroken ranges.
+
+    A range begins where the offset before is missing and ends where the next one is, so
+    their number depends on the gaps, not on the messages: a folder topic has one range
+    per publish and writing task. The n-th beginning belongs to the n-th end.
+    """
+    offsets = messages.select(*POSITION, "offset").distinct()
+
+    def edges(step: int, name: str) -> DataFrame:
+        beside = offsets.select(*POSITION, (F.col("offset") + step).alias("offset"))
+        alone = offsets.join(beside, on=[*POSITION, "offset"], how="left_anti")
+        place = F.row_number().over(Window.partitionBy(*POSITION).orderBy("offset"))
+        return alone.select(*POSITION, F.col("offset").alias(name), place.alias("place"))
+
+    return (edges(1, "first_offset").join(edges(-1, "last_offset"), on=[*POSITION, "place"])
+            .select(*POSITION, "first_offset", "last_offset"))
 
 
 def merge_batch(spark: SparkSession, messages: DataFrame, store_dir: str) -> int:
@@ -133,8 +140,8 @@ def offset_batches(messages: DataFrame, batches: int) -> DataFrame:
     """Number each message's batch: ``batches`` equal offset ranges per topic and partition."""
     spans = messages.groupBy(*POSITION).agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
     joined = messages.join(bounded_broadcast(spans), on=POSITION, how="inner")
-    width = F.col("_hi") - F.col("_lo") + 1
-    batch = F.floor((F.col("offset") - F.col("_lo")) * F.lit(batches) / width).cast("int")
+    # Whole numbers throughout: offsets can span more than a double tells apart.
+    batch = F.expr(f"cast((offset - _lo) div ((_hi - _lo) div {batches} + 1) as int)")
     return joined.withColumn("batch", batch).drop("_lo", "_hi")
 
 

@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in ``path``; none if it does not exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) if missing, through Hadoop's FileSystem API."""
     jvm = spark.sparkContext._jvm

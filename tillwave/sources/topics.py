@@ -6,13 +6,15 @@ folder topic is what a deployment without a broker lands, and what a replay of
 a landed message table reads; Kafka needs the ``spark-sql-kafka`` package on the
 classpath.
 
-A folder topic holds one sub-folder per publish (``batch=<id>``). Writing a
-publish again overwrites its own sub-folder only, so a micro-batch replayed
-after a failure is published once.
+A folder topic holds one sub-folder per publish (``batch=<number>-<writer>-<id>``) and
+takes one writer at a time. A publish adds to what is there; only a publish repeated
+under its own writer and id, as a micro-batch replayed after a failure is, replaces its
+own sub-folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tillwave.schemas import MESSAGE_SCHEMA
+from tillwave.sources.files import folder_names
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
-# Offsets of one publish into a folder topic: the publish id in the high bits,
+# Offsets of one publish into a folder topic: the publish's number in the high bits,
 # the row's position within its writing task in the low 33 bits.
 _ROW_BITS = 33
 
@@ -54,11 +57,10 @@ def kafka_sink_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Topic:
-    """Location of one topic's messages."""
+    """Location of one topic's messages; ``folder`` may be a pattern if it is only read."""
 
     name: str
     folder: str | None = None
-    file_glob: str | None = None
     bootstrap_servers: str | None = None
     options: dict[str, str] = field(default_factory=dict)
 
@@ -67,10 +69,7 @@ class Topic:
         return self.bootstrap_servers is not None
 
     def _file_reader(self, reader):
-        reader = reader.schema(MESSAGE_SCHEMA)
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
-        return reader.options(**self.options)
+        return reader.schema(MESSAGE_SCHEMA).options(**self.options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message of the topic, from the earliest to the latest offset."""
@@ -105,17 +104,31 @@ class Topic:
             reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
         return reader.parquet(self.folder).select(*MESSAGE_COLUMNS)
 
-    def publish(self, messages: DataFrame, publish_id: int = 0) -> None:
-        """Write ``key``/``value`` rows as one publish (idempotent per ``publish_id``)."""
+    def publish(self, messages: DataFrame, publish_id: int | None = None, writer: str = "") -> None:
+        """Add ``key``/``value`` rows as one publish.
+
+        In a folder topic a publish repeated with the same ``writer`` and ``publish_id``
+        replaces its first attempt; without an id every publish is a new one.
+        """
         if self.on_kafka:
             (messages.select("key", "value").write.format("kafka")
              .options(**kafka_sink_options(self.bootstrap_servers, self.name)).save())
             return
-        envelope(messages, self.name, publish_id).write.mode("overwrite").parquet(
-            f"{self.folder}/batch={publish_id:012d}")
+        own = f"-{writer}-{uuid.uuid4().hex if publish_id is None else publish_id}"
+        taken = [n for n in folder_names(messages.sparkSession, self.folder) if n.startswith("batch=")]
+        name = next((n for n in taken if n[18:] == own), None)
+        number = (int(name[6:18]) if name
+                  else max((int(n[6:18]) for n in taken), default=-1) + 1)
+        envelope(messages, self.name, number).write.mode("overwrite").parquet(
+            f"{self.folder}/batch={number:012d}{own}")
+
+
+def checkpoint_writer(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the query that owns ``checkpoint``: kept over restarts, new with a new checkpoint."""
+    return spark.read.json(f"{checkpoint}/metadata").first()["id"]
 
 
-def envelope(messages: DataFrame, topic: str, publish_id: int) -> DataFrame:
+def envelope(messages: DataFrame, topic: str, number: int) -> DataFrame:
     """Wrap ``key``/``value`` rows in Kafka's message columns for a folder topic.
 
     ``partition`` is the writing task and ``offset`` rises with each publish and
@@ -123,7 +136,7 @@ def envelope(messages: DataFrame, topic: str, publish_id: int) -> DataFrame:
     and orders it as a broker would.
     """
     row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    offset: Column = F.shiftleft(F.lit(publish_id).cast("long"), _ROW_BITS) + row_in_task
+    offset: Column = F.shiftleft(F.lit(number).cast("long"), _ROW_BITS) + row_in_task
     return messages.select(
         "key", "value", F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"), offset.alias("offset"),
@@ -131,14 +144,15 @@ def envelope(messages: DataFrame, topic: str, publish_id: int) -> DataFrame:
 
 
 def land_segments(messages: DataFrame, folder: str, segments: int, segment: Column,
-                  publish_id: int = 0) -> None:
-    """Land a message table into ``folder`` as one file per ``segment`` value.
+                  publish_id: int = 0, files_per_segment: int = 1) -> None:
+    """Land a message table into ``folder`` in files of one ``segment`` value each.
 
-    Rows of a segment go to one task, which writes them under ``segment=<n>``;
-    a stream over the folder with ``max_per_trigger=1`` then takes one segment
-    per micro-batch, which replays the table in a chosen order and batch split.
-    The message columns are kept as they are; an existing publish is never replaced.
+    About ``files_per_segment`` tasks share a segment, dealt by offset; a stream over the
+    folder with that many files per trigger takes about one segment per micro-batch, which
+    replays the table in a chosen order and batch split. The message columns are kept as
+    they are; an existing publish is never replaced.
     """
     staged = messages.select(*MESSAGE_COLUMNS, segment.alias("segment"))
-    (staged.repartition(segments, "segment").write.mode("errorifexists").partitionBy("segment")
-     .parquet(f"{folder}/batch={publish_id:012d}"))
+    part = F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_segment))
+    (staged.repartition(segments * files_per_segment, "segment", part)
+     .write.mode("errorifexists").partitionBy("segment").parquet(f"{folder}/batch={publish_id:012d}"))

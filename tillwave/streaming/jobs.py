@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwave.operators import rollups
 from tillwave.operators.enrich import price_sales
@@ -19,7 +20,7 @@ from tillwave.operators.messages import decode_changelog, decode_sales, encode_s
 from tillwave.operators.shares import with_share, with_share_label
 from tillwave.plans.reference_sql import decoded_sales_sql
 from tillwave.session import new_work_dir
-from tillwave.sources.tables import read_table, table_path
+from tillwave.sources.tables import read_table, stream_path, table_path
 from tillwave.sources.topics import Topic, land_segments
 from tillwave.streaming import processing
 from tillwave.streaming.archive import read_archive
@@ -27,6 +28,7 @@ from tillwave.streaming.totals import (
     DEFAULT_STATE_PARTITIONS,
     TOTALS_TOPICS,
     final_totals,
+    publish_batches,
     publish_totals,
     running_totals,
     stateful_query_settings,
@@ -37,6 +39,7 @@ from tillwave.streaming.triggers import (
     await_all,
     query_name,
     run_until_caught_up,
+    stop_midway,
     trigger_options,
 )
 
@@ -48,7 +51,7 @@ REPLAY_SEGMENTS = 8
 
 def landed_sales_topic(tables_dir: str) -> Topic:
     """The sales topic as landed in ``tables_dir`` (one Parquet table of messages)."""
-    return Topic(SALES_TOPIC, folder=tables_dir, file_glob=f"{MESSAGES}.parquet")
+    return Topic(SALES_TOPIC, folder=stream_path(tables_dir, MESSAGES))
 
 
 def scrambled_segment(segments: int, salt: int = 0) -> Column:
@@ -117,29 +120,35 @@ def archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restart_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive part of the topic, stop, land the rest, resume from the checkpoint."""
+    """Archive part of the topic, stop the running query, resume from the checkpoint."""
     work = new_work_dir(spark, "archive-restart")
     layout = processing.Layout(work)
-    topic_dir = f"{work}/sales"
-    first = REPLAY_SEGMENTS // 2
-    for publish_id, part in enumerate([(0, first), (first, REPLAY_SEGMENTS)]):
-        topic = replay_topic(spark, tables_dir, topic_dir, part=part, publish_id=publish_id)
-        await_all(spark, [processing.start_archive(spark, topic, layout, None, max_per_trigger=1)])
+    topic = replay_topic(spark, tables_dir, f"{work}/sales")
+    stop_midway(processing.start_archive(spark, topic, layout, processing.AS_FAST_AS_POSSIBLE, 1), 2)
+    await_all(spark, [processing.start_archive(spark, topic, layout, None, max_per_trigger=1)])
     return read_archive(spark, layout.archive_dir)
 
 
 # ---------------------------------------------------------------- running totals
 
-def run_totals(spark: SparkSession, topic: Topic, rollup: rollups.Rollup, work: str,
-               max_per_trigger: int | None = None, interval: str | None = None) -> Topic:
-    """Stream ``topic`` through one running total until caught up; return its changelog topic.
+def start_totals(spark: SparkSession, topic: Topic, rollup: rollups.Rollup, work: str,
+                 max_per_trigger: int | None = None,
+                 interval: str | None = None) -> tuple[StreamingQuery, Topic]:
+    """Start streaming ``topic`` through one running total; return the query and its changelog topic.
 
-    Rerunning with the same ``work`` folder resumes from the checkpoint there.
+    Starting again with the same ``work`` folder resumes from the checkpoint there.
     """
     sales = decode_sales(topic.read_stream(spark, max_per_trigger), fields=stream_fields(rollup))
     out = Topic(TOTALS_TOPICS[rollup.report], folder=f"{work}/topics/{TOTALS_TOPICS[rollup.report]}")
     query = publish_totals(running_totals(sales, rollup), rollup, out,
                            f"{work}/checkpoints/totals_{rollup.report}", interval=interval)
+    return query, out
+
+
+def run_totals(spark: SparkSession, topic: Topic, rollup: rollups.Rollup, work: str,
+               max_per_trigger: int | None = None, interval: str | None = None) -> Topic:
+    """Run one running total until caught up; return its changelog topic."""
+    query, out = start_totals(spark, topic, rollup, work, max_per_trigger, interval)
     if interval is None:
         await_all(spark, [query])
     else:
@@ -193,14 +202,12 @@ def late_rows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Day totals: consume part of the topic, stop, land the rest, resume from the checkpoint."""
+    """Day totals: consume part of the topic, stop the running query, resume from the checkpoint."""
     work = new_work_dir(spark, "day-restart")
-    topic_dir = f"{work}/sales"
-    first = REPLAY_SEGMENTS // 2
-    changelog = None
-    for publish_id, part in enumerate([(0, first), (first, REPLAY_SEGMENTS)]):
-        topic = replay_topic(spark, tables_dir, topic_dir, part=part, publish_id=publish_id)
-        changelog = run_totals(spark, topic, rollups.BY_DAY, work, max_per_trigger=1)
+    topic = replay_topic(spark, tables_dir, f"{work}/sales")
+    query, _ = start_totals(spark, topic, rollups.BY_DAY, work, 1, processing.AS_FAST_AS_POSSIBLE)
+    stop_midway(query, 2)
+    changelog = run_totals(spark, topic, rollups.BY_DAY, work, max_per_trigger=1)
     return final_totals(changelog.read(spark), rollups.BY_DAY)
 
 
@@ -243,12 +250,11 @@ def publish_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price incoming unpriced sales against the catalog and publish them; return the topic."""
     work = new_work_dir(spark, "publish-stream")
     schema = spark.read.parquet(table_path(tables_dir, "unpriced_sales")).schema
-    incoming = (spark.readStream.schema(schema).option("pathGlobFilter", "unpriced_sales.parquet")
-                .parquet(tables_dir))
+    incoming = spark.readStream.schema(schema).parquet(stream_path(tables_dir, "unpriced_sales"))
     priced = price_sales(incoming, read_table(spark, tables_dir, "product_catalog"))
     topic = Topic(SALES_TOPIC, folder=f"{work}/{SALES_TOPIC}")
     query = (encode_sales(priced).writeStream
-             .foreachBatch(lambda batch, batch_id: topic.publish(batch, batch_id))
+             .foreachBatch(publish_batches(topic, f"{work}/checkpoints/publish"))
              .option("checkpointLocation", f"{work}/checkpoints/publish")
              .trigger(**trigger_options(None)).queryName(query_name("publish_sales")).start())
     await_all(spark, [query])

@@ -127,16 +127,20 @@ def run_processing(spark: SparkSession, sales_topic: Topic, layout: Layout) -> N
     run_until_caught_up(start_processing(spark, sales_topic, layout))
 
 
-def backfill(spark: SparkSession, sales_topic: Topic, layout: Layout) -> None:
+def backfill(spark: SparkSession, sales_topic: Topic, layout: Layout,
+             max_per_trigger: int | None = None) -> None:
     """Process everything already in the topic, from the earliest offset, then stop.
 
     The archive runs first and stops once caught up; the rollups then take the
     archive's committed batches and stop in turn. A second run with the same
-    checkpoints and no new messages finds nothing to do.
+    checkpoints and no new messages finds nothing to do. ``max_per_trigger`` caps a
+    micro-batch (offsets on Kafka, files otherwise), which bounds what a failure repeats;
+    it changes no total.
     """
-    archive = start_archive(spark, sales_topic, layout, interval=None)
+    archive = start_archive(spark, sales_topic, layout, None, max_per_trigger)
     await_all(spark, [archive])
-    await_all(spark, start_rollups(spark, layout, dict.fromkeys(TOTALS_TOPICS)))
+    files = None if sales_topic.on_kafka else max_per_trigger
+    await_all(spark, start_rollups(spark, layout, dict.fromkeys(TOTALS_TOPICS), files))
 
 
 def published_totals(spark: SparkSession, layout: Layout,

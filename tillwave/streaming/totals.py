@@ -14,6 +14,7 @@ would evict old hours and drop late sales, which the reports must not do.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwave.functions.time import utc_text
 from tillwave.operators import rollups
 from tillwave.operators.messages import DECODE_OPTIONS, message_text
-from tillwave.sources.topics import Topic, kafka_sink_options
+from tillwave.sources.topics import Topic, checkpoint_writer, kafka_sink_options
 from tillwave.streaming.triggers import query_name, trigger_options
 
 WATERMARK_DELAY = "1 minute"
@@ -97,6 +98,13 @@ def as_changelog(totals: DataFrame, rollup: rollups.Rollup) -> DataFrame:
                          value.cast("binary").alias("value"))
 
 
+def publish_batches(topic: Topic, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that publishes each micro-batch of a checkpoint's query once."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        topic.publish(batch, batch_id, checkpoint_writer(batch.sparkSession, checkpoint))
+    return publish
+
+
 def publish_totals(totals: DataFrame, rollup: rollups.Rollup, topic: Topic, checkpoint: str,
                    interval: str | None = None, name: str | None = None,
                    state_partitions: int = DEFAULT_STATE_PARTITIONS) -> StreamingQuery:
@@ -115,7 +123,7 @@ def publish_totals(totals: DataFrame, rollup: rollups.Rollup, topic: Topic, chec
         writer = writer.format("kafka").options(
             **kafka_sink_options(topic.bootstrap_servers, topic.name))
     else:
-        writer = writer.foreachBatch(lambda batch, batch_id: topic.publish(batch, batch_id))
+        writer = writer.foreachBatch(publish_batches(topic, checkpoint))
     with stateful_query_settings(totals.sparkSession, state_partitions):
         return writer.start()
 

@@ -28,22 +28,33 @@ def trigger_options(interval: str | None = DEFAULT_INTERVAL) -> dict:
     return {"processingTime": interval}
 
 
+# How long one look at a running query waits for its end.
+POLL_SECONDS = 0.2
+
+
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait for every query; the first failure stops the others and is raised."""
-    pending = {q.id for q in queries}
+    """Wait for every query; the first failure stops the others and is raised.
+
+    Each query is asked in turn, so no ending can be missed and the session's other
+    queries are left alone.
+    """
+    pending = list(queries)
     while pending:
-        try:
-            spark.streams.awaitAnyTermination()
-        except StreamingQueryException:
-            pass  # the failed query is found and reported below
-        for q in queries:
-            if q.id in pending and not q.isActive:
-                pending.discard(q.id)
-                failure = q.exception()
-                if failure is not None:
-                    stop_all(queries)
-                    raise RuntimeError(f"streaming query {q.name or q.id} failed") from failure
-        spark.streams.resetTerminated()
+        for query in list(pending):
+            try:
+                if query.awaitTermination(POLL_SECONDS):
+                    pending.remove(query)
+            except StreamingQueryException as failure:
+                stop_all(queries)
+                raise RuntimeError(f"streaming query {query.name or query.id} failed") from failure
+
+
+def stop_midway(query: StreamingQuery, batches: int) -> None:
+    """Stop a running query as soon as it has finished ``batches`` micro-batches."""
+    while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] + 1 < batches):
+        if query.awaitTermination(POLL_SECONDS):
+            break
+    query.stop()
 
 
 def run_until_caught_up(queries: list[StreamingQuery]) -> None:
