@@ -56,7 +56,7 @@ def random_stretches(candidate: str, window: int = WINDOW) -> list[tuple[int, in
     total = 0.0
     digits = letters = beyond_hex = 0
     for i, char in enumerate(candidate):
-        for c, step in ((char, 1), (candidate[i - window] if i >= window else "", -1)):
+        for c, step in ((candidate[i - window] if i >= window else "", -1), (char, 1)):
             if c:
                 n = counts.get(c, 0)
                 counts[c] = n + step
