@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
 Words are first read as roles: insult, threat, target ("you"), negation, reported speech.
-Four small transducers rewrite the role sequence of a clause - what stands behind a target
+Three small transducers rewrite the role sequence of a clause - what stands behind a target
 is aimed, behind a negation denied, behind a verb of speech reported - and are composed
 into one machine that reads each clause once. A document's weight is the sum over matched
 clauses, and its score the share of labelled documents of like weight that are toxic.
