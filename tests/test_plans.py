@@ -91,7 +91,7 @@ def test_topic_filters_reach_the_scan(spark, sf0001):
 def test_the_command_line_knows_every_job():
     from tillwave.catalog_of_jobs import JOBS
 
-    assert len(JOBS) == 58 and all(callable(job) for job in JOBS.values())
+    assert len(JOBS) == 60 and all(callable(job) for job in JOBS.values())
 
 
 def test_the_command_line_writes_a_job_result(spark, sf0001, scratch):
@@ -119,3 +119,20 @@ def test_a_hot_key_is_pre_aggregated_before_the_shuffle(spark, sf0001, scratch):
     assert plan.index("partial_sum") > plan.index("Exchange hashpartitioning(customerId")
     hot = result.where("customerId = 'hot'").first()
     assert (hot.transactions, hot.total_sales) == (1000, float(sum(range(0, 3000, 3))))
+
+
+def test_grand_total_reads_the_changelogs_once(spark, sf0001):
+    plan = changelog_reports.grand_total(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
+def test_reports_take_an_archive_read_from_a_database(spark, sf0001):
+    from tillwave.streaming.archive import jdbc_options, jdbc_read_options
+
+    frame = spark.read.parquet(f"{sf0001}/sale_archive.parquet")
+    assert (archive_reports.count_per_brand(spark, frame).count()
+            == archive_reports.count_per_brand(spark, sf0001).count())
+    options = jdbc_options("jdbc:postgresql://db/shop", "sales")
+    assert jdbc_read_options(options) == options
+    parallel = jdbc_read_options(options, "transactionDate", ("2025-01-01", "2026-01-01"), 12)
+    assert parallel["partitionColumn"] == "transactionDate" and parallel["numPartitions"] == "12"

@@ -28,6 +28,7 @@ CASES = [
     (archive.units_per_brand, archive.UNITS_PER_BRAND_SQL),
     (archive.customer_revenue, archive.CUSTOMER_REVENUE_SQL),
     (archive.daily_payment_share, archive.DAILY_PAYMENT_SHARE_SQL),
+    (archive.brand_day_share, archive.BRAND_DAY_SHARE_SQL),
     (archive.brand_revenue_share, archive.BRAND_REVENUE_SHARE_SQL),
     (messages.decode_messages, messages.DECODE_MESSAGES_SQL),
     (messages.quarantine_messages, messages.QUARANTINE_MESSAGES_SQL),
@@ -46,6 +47,7 @@ CASES = [
     (reports.payment_share, reports.PAYMENT_SHARE_SQL),
     (reports.hourly_report, reports.HOURLY_REPORT_SQL),
     (reports.grand_total, reports.GRAND_TOTAL_SQL),
+    (reports.reconcile_totals, reports.RECONCILE_TOTALS_SQL),
     (reports.refresh_reports, reports.REFRESH_REPORTS_SQL),
     (quality.refunds_by_brand, quality.REFUNDS_BY_BRAND_SQL),
     (quality.late_sales, quality.LATE_SALES_SQL),

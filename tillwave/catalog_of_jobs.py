@@ -29,7 +29,7 @@ JOBS: dict[str, Job] = {
         "revenue_by_month", "count_per_brand", "brand_day_revenue", "brand_hour_revenue",
         "brand_month_revenue", "payment_day_revenue", "payment_brand_revenue",
         "hour_of_day_revenue", "product_revenue", "units_per_brand", "customer_revenue",
-        "daily_payment_share", "brand_revenue_share"]),
+        "daily_payment_share", "brand_day_share", "brand_revenue_share"]),
     **_public_jobs(sales_messages, [
         "decode_messages", "quarantine_messages", "encode_transactions",
         "revenue_by_catalog_brand", "price_mismatch"]),
@@ -37,7 +37,7 @@ JOBS: dict[str, Job] = {
     **_public_jobs(changelog_reports, [
         "brand_snapshot", "payment_snapshot", "day_snapshot", "hour_snapshot", "latest_snapshot",
         "stale_peaks", "brand_share", "payment_share", "hourly_report", "grand_total",
-        "refresh_reports"]),
+        "reconcile_totals", "refresh_reports"]),
     "decode_changelog": changelog_reports.decode_changelog_messages,
     "snapshot_merge": snapshot_store.snapshot_merge,
     **_public_jobs(sales_quality, [

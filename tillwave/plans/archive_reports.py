@@ -22,8 +22,9 @@ from tillwave.sources.tables import read_table
 ARCHIVE = "sale_archive"
 
 
-def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, ARCHIVE)
+def _archive(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """The archived sales: from a folder of tables, or as a frame read elsewhere (a database)."""
+    return source if isinstance(source, DataFrame) else read_table(spark, source, ARCHIVE)
 
 
 def revenue_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,6 +236,28 @@ FROM per_day
 """
 
 
+def brand_day_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each brand's share of its UTC day's revenue, for a stacked daily chart."""
+    known = _archive(spark, tables_dir).where(
+        F.col("transactionDate").isNotNull() & F.col("productBrand").isNotNull())
+    shared = share_within(rollups.revenue(known, rollups.BY_BRAND_DAY), ["transaction_date"])
+    return shared.select("transaction_date", "productBrand", "total_sales", "share")
+
+
+BRAND_DAY_SHARE_SQL = """
+WITH per_day AS (
+  SELECT CAST(timezone('UTC', transactionDate) AS DATE) AS transaction_date, productBrand,
+         sum(totalPrice) AS total_sales
+  FROM sale_archive
+  WHERE transactionDate IS NOT NULL AND productBrand IS NOT NULL
+  GROUP BY 1, 2)
+SELECT transaction_date, productBrand, total_sales,
+       CASE WHEN sum(total_sales) OVER (PARTITION BY transaction_date) = 0 THEN NULL
+            ELSE total_sales / sum(total_sales) OVER (PARTITION BY transaction_date) END AS share
+FROM per_day
+"""
+
+
 def brand_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per brand with its share of all branded revenue and a label."""
     branded = _archive(spark, tables_dir).where(F.col("productBrand").isNotNull())

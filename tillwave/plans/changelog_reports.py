@@ -7,13 +7,18 @@ subquery; the reports are ordered by key only at the end.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwave.functions.labels import day_hour_label, hour_range_label, share_label
-from tillwave.functions.time import utc_hour_of_day
+from tillwave.functions.time import (
+    as_utc_instant,
+    utc_date,
+    utc_hour_of_day,
+    utc_hour_start,
+    utc_text,
+)
 from tillwave.operators.messages import REPORT_TOPICS, decode_changelog
 from tillwave.operators.shares import share_report, with_share
 from tillwave.operators.snapshots import (
@@ -26,6 +31,7 @@ from tillwave.operators.snapshots import (
 from tillwave.operators.snapshots import stale_peaks as find_stale_peaks
 from tillwave.plans.reference_sql import decoded_changelog_sql
 from tillwave.session import new_work_dir
+from tillwave.sources.files import folder_names
 from tillwave.sources.tables import read_table
 
 CHANGELOGS = "rollup_messages"
@@ -111,11 +117,31 @@ def hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total behind the brand and the payment share reports: always two rows."""
-    peaks = _peaks(spark, tables_dir, ("brand", "payment"))
-    parts = [peaks.where(F.col("report") == name)
-             .agg(F.sum("total_sales").alias("grand_total"))
-             .select(F.lit(name).alias("report"), "grand_total") for name in ("brand", "payment")]
-    return parts[0].unionByName(parts[1])
+    names = ("brand", "payment")
+    totals = _peaks(spark, tables_dir, names).agg(*[
+        F.sum(F.when(F.col("report") == name, F.col("total_sales"))).alias(name) for name in names])
+    rows = F.array(*[F.struct(F.lit(n).alias("report"), F.col(n).alias("grand_total")) for n in names])
+    return totals.select(F.inline(rows))
+
+
+def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published running totals beside the archived sales, key by key.
+
+    A difference tells of lost, repeated or reset totals. A key known to one side only has
+    a null on the other; null keys are left out. The archive is read once for all four reports.
+    """
+    published = latest_snapshot(spark, tables_dir).select(
+        "report", "report_key", F.col("total_sales").alias("published_total"))
+    sold_at = F.col("transactionDate")
+    keys = {"brand": F.col("productBrand"), "payment": F.col("paymentMethod"),
+            "day": utc_date(sold_at).cast("string"), "hour": utc_text(utc_hour_start(sold_at))}
+    entries = F.array(*[F.struct(F.lit(n).alias("report"), k.alias("report_key")) for n, k in keys.items()])
+    archived = (as_utc_instant(read_table(spark, tables_dir, "sale_archive")).select("totalPrice", F.inline(entries))
+                .where("report_key is not null").groupBy("report", "report_key")
+                .agg(F.sum("totalPrice").alias("archived_total")))
+    return archived.join(published, ["report", "report_key"], "full").select(
+        "report", "report_key", "archived_total", "published_total",
+        (F.col("published_total") - F.col("archived_total")).alias("difference"))
 
 
 def report_rows(peaks: DataFrame) -> DataFrame:
@@ -154,35 +180,38 @@ def write_reports(peaks: DataFrame, out_dir: str, version: int) -> None:
 REPORT_TABLE_SCHEMA = T.StructType([
     T.StructField("report_key", T.StringType()), T.StructField("label", T.StringType()),
     T.StructField("total_sales", T.DoubleType()), T.StructField("share", T.DoubleType()),
-    T.StructField("version", T.LongType()), T.StructField("report", T.StringType()),
+    T.StructField("report", T.StringType()),
 ])
 
 
-def _report_versions(spark: SparkSession, out_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(REPORT_TABLE_SCHEMA).parquet(out_dir)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], REPORT_TABLE_SCHEMA)
+def _newest_folder(spark: SparkSession, out_dir: str) -> str | None:
+    """The newest version that was written to its end; older ones are not looked into."""
+    folders = sorted((n for n in folder_names(spark, out_dir) if n.startswith("version=")), reverse=True)
+    return next((n for n in folders if "_SUCCESS" in folder_names(spark, f"{out_dir}/{n}")), None)
 
 
 def latest_report_version(spark: SparkSession, out_dir: str) -> int:
     """The newest report version below ``out_dir`` (0 when there is none)."""
-    latest = _report_versions(spark, out_dir).agg(F.max("version")).first()[0]
-    return int(latest) if latest is not None else 0
+    newest = _newest_folder(spark, out_dir)
+    return int(newest.removeprefix("version=")) if newest else 0
 
 
 def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest version of the report tables below ``out_dir``, ordered by report and key."""
-    versions = _report_versions(spark, out_dir)
-    newest = versions.where(F.col("version") == versions.select(F.max("version")).scalar())
-    return newest.select("report", "report_key", "label", "total_sales", "share").orderBy(*REPORT_KEY)
+    newest = _newest_folder(spark, out_dir)
+    rows = (spark.read.schema(REPORT_TABLE_SCHEMA).parquet(f"{out_dir}/{newest}") if newest
+            else spark.createDataFrame([], REPORT_TABLE_SCHEMA))
+    return rows.select("report", "report_key", "label", "total_sales", "share").orderBy(*REPORT_KEY)
 
 
 def rebuild_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Read every totals topic in full and write the next version of the four report tables."""
-    write_reports(_peaks(spark, tables_dir), out_dir, latest_report_version(spark, out_dir) + 1)
+    """Read every totals topic in full and write the next version of the four report tables.
+
+    The peaks, a row per key, are written once, so the topics are read and parsed once.
+    """
+    peaks_dir = new_work_dir(spark, "report-peaks")
+    _peaks(spark, tables_dir).write.parquet(peaks_dir)
+    write_reports(spark.read.parquet(peaks_dir), out_dir, latest_report_version(spark, out_dir) + 1)
     return read_reports(spark, out_dir)
 
 
@@ -202,6 +231,23 @@ DECODE_CHANGELOG_SQL = f"""
 SELECT topic, "partition", "offset", report_key, total_sales FROM ({_ROWS})
 """
 
+RECONCILE_TOTALS_SQL = f"""
+WITH archived AS (
+  SELECT report, report_key, sum(totalPrice) AS archived_total FROM (
+    SELECT 'brand' AS report, productBrand AS report_key, totalPrice FROM sale_archive
+    UNION ALL SELECT 'payment', paymentMethod, totalPrice FROM sale_archive
+    UNION ALL SELECT 'day', strftime(timezone('UTC', transactionDate), '%Y-%m-%d'), totalPrice FROM sale_archive
+    UNION ALL SELECT 'hour', strftime(timezone('UTC', transactionDate), '%Y-%m-%d %H:00:00'), totalPrice
+    FROM sale_archive)
+  WHERE report_key IS NOT NULL GROUP BY 1, 2),
+published AS (
+  SELECT report, report_key,
+         arg_max(total_sales, ("timestamp", "partition", "offset")) AS published_total
+  FROM ({_ROWS}) WHERE report_key IS NOT NULL AND total_sales IS NOT NULL GROUP BY 1, 2)
+SELECT report, report_key, archived_total, published_total, published_total - archived_total AS difference
+FROM archived FULL JOIN published USING (report, report_key)
+"""
+
 BRAND_SNAPSHOT_SQL = f"""
 SELECT report_key AS productBrand, total_sales FROM ({_PEAKS}) WHERE report = 'brand'
 """

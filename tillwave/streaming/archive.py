@@ -54,6 +54,28 @@ def archive_to_jdbc(sales: DataFrame, options: dict[str, str], checkpoint: str,
             .queryName(query_name(name)).start())
 
 
+def read_jdbc_archive(spark: SparkSession, options: dict[str, str], partition_column: str | None = None,
+                      bounds: tuple[str, str] | None = None, partitions: int = 1) -> DataFrame:
+    """The archive kept in a database table, ready for every archive report.
+
+    With a ``partition_column`` (a number, date or time) and its ``bounds`` the table is
+    read by ``partitions`` tasks at once; rows outside the bounds are read all the same.
+    """
+    reader = spark.read.format("jdbc").options(**jdbc_read_options(options, partition_column, bounds, partitions))
+    return reader.load().select(*SALE_COLUMNS)
+
+
+def jdbc_read_options(options: dict[str, str], partition_column: str | None = None,
+                      bounds: tuple[str, str] | None = None, partitions: int = 1) -> dict[str, str]:
+    """``options`` extended by what a parallel read needs."""
+    if partition_column is None:
+        return dict(options)
+    if bounds is None:
+        raise ValueError("a partitioned read needs the column's bounds")
+    return {**options, "partitionColumn": partition_column, "lowerBound": bounds[0],
+            "upperBound": bounds[1], "numPartitions": str(partitions)}
+
+
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The committed rows of a Parquet archive."""
     return spark.read.parquet(archive_dir).select(*SALE_COLUMNS)
