@@ -163,9 +163,10 @@ def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The signed documents, the verified links between classes, and each linked class's root."""
     signed = stored(signatures(docs), "signatures")
     worded = signed.where("set_id is not null")
-    classes = worded.groupBy("set_id").agg(
+    # Written, so that no later join is moved below this aggregate, where all copies would meet.
+    classes = stored(worded.groupBy("set_id").agg(
         F.min("row_key").alias("row_key"), F.first("bands").alias("bands"),
-        F.first("sketch").alias("sketch"))
+        F.first("sketch").alias("sketch")), "text-classes")
     pairs = stored(_prune(_candidates(classes), classes), "candidate-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     shown = classes.select("set_id", "row_key").join(involved, "set_id", "left_semi")
