@@ -4,9 +4,12 @@ Two texts are linked if the Jaccard similarity of their shingle sets is at least
 Texts with equal shingle sets form one class first, so exact copies cost one row each.
 MinHash bands propose pairs of classes; a Bayesian test compares MinHash values step by
 step and drops a pair once the similarity is unlikely to reach the threshold; the
-shingle sets of all others are compared exactly. In a band shared by many texts each one
-is compared with two representatives, not with all others, so a group of n near copies
-costs about n comparisons; texts that meet in several bands meet different partners.
+shingle sets of all others are compared exactly.
+
+Candidates come in two passes. First each text meets the best-connected text of every band
+it shares, usually the original of the others, so a group of n near copies costs about n
+comparisons. What these links leave apart is then compared in full: every two texts of
+different groups that share two bands.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ BANDS, BAND_VALUES = 25, 5
 STEP = 25
 # A pair is dropped when the posterior probability of reaching the threshold falls below this.
 TOLERANCE = 0.001
+# Shingles of compared texts a Python worker keeps (8 bytes each) before it starts afresh.
+CACHED_SHINGLES = 4_000_000
 
 
 def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> dict[int, int]:
@@ -83,16 +88,48 @@ def _set_id(codes: np.ndarray) -> int:
     return int((total[:1] ^ total[1:]).view(np.int64)[0])
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of classes, a < b, that share a band: each with its band's two ends."""
+def _shared_bands(classes: DataFrame) -> DataFrame:
+    """``set_id``, ``band`` and ``sharing`` (classes in it) for bands of several classes."""
     members = classes.select("set_id", F.explode("bands").alias("band"))
-    ends = stored(members.groupBy("band").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-                  .where("low < high"), "band-ends")
-    met = members.join(ends, "band")
-    partner = F.explode(F.array("low", "high")).alias("partner")
-    return (met.select("set_id", partner).where("set_id != partner")
-            .select(F.least("set_id", "partner").alias("a"), F.greatest("set_id", "partner").alias("b"))
-            .distinct())
+    sizes = stored(members.groupBy("band").agg(F.count(F.lit(1)).alias("sharing")).where("sharing > 1"),
+                   "band-sizes")
+    return stored(members.join(sizes, "band").select("set_id", "band", "sharing"), "shared-bands")
+
+
+def _hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of each class and the hub of every band it shares.
+
+    The hub is the class that meets the most others over all its bands. Copies edited in
+    different places are less like each other than like their original, which is the hub.
+    """
+    reach = shared.groupBy("set_id").agg(F.sum("sharing").alias("reach"))
+    hubs = (shared.join(reach, "set_id").groupBy("band")
+            .agg(F.max(F.struct("reach", "set_id")).alias("top")).select("band", F.col("top.set_id").alias("hub")))
+    return (shared.join(hubs, "band").where("set_id != hub")
+            .select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct())
+
+
+def _crossing_pairs(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs (a, b), a < b, of classes with different roots that share two bands.
+
+    A pair at the threshold shares two of the 25 bands with probability 0.9994; unlike
+    texts with a passage in common, which fill a single band, seldom do.
+    """
+
+    def crossing(keyed: DataFrame) -> DataFrame:
+        several = keyed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        return keyed.join(several.where("low < high").select("band"), "band")
+
+    rooted = (shared.join(roots.toDF("set_id", "root"), "set_id", "left")
+              .select("set_id", F.coalesce("root", "set_id").alias("root"), "band"))
+    bands = F.array_sort(F.collect_list("band"))
+    twos = F.flatten(F.transform("bands", lambda x, i: F.transform(
+        F.slice("bands", i + 2, BANDS), lambda y: F.xxhash64(x, y))))
+    keyed = (crossing(rooted).groupBy("set_id", "root").agg(bands.alias("bands"))
+             .select("set_id", "root", F.explode(twos).alias("band")))
+    met = stored(crossing(keyed), "crossing-bands")
+    return (met.toDF("band", "a", "root_a").join(met.toDF("band", "b", "root_b"), "band")
+            .where("a < b and root_a != root_b").select("a", "b").distinct())
 
 
 def _prune(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -121,11 +158,23 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs whose shingle sets, taken from the whole texts, reach the threshold."""
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, held = {}, 0
+
+        def shingles(set_id: int, text: pa.Scalar) -> np.ndarray:
+            nonlocal held
+            if set_id not in known:
+                if held > CACHED_SHINGLES:
+                    known.clear()
+                    held = 0
+                known[set_id] = np.unique(shingle_codes([text.as_py()])[0])
+                held += len(known[set_id])
+            return known[set_id]
+
         for batch in batches:
             kept = []
-            for i, pair in enumerate(zip(batch.column("text_a"), batch.column("text_b"))):
-                codes, starts = shingle_codes([t.as_py() for t in pair])
-                a, b = np.unique(codes[:starts[1]]), np.unique(codes[starts[1]:])
+            sides = [zip(batch.column(c).to_pylist(), batch.column(f"text_{c}")) for c in ("a", "b")]
+            for i, (left, right) in enumerate(zip(*sides)):
+                a, b = shingles(*left), shingles(*right)
                 shared = len(np.intersect1d(a, b, assume_unique=True))
                 if shared >= THRESHOLD * (len(a) + len(b) - shared):
                     kept.append(i)
@@ -167,18 +216,27 @@ def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     classes = stored(worded.groupBy("set_id").agg(
         F.min("row_key").alias("row_key"), F.first("bands").alias("bands"),
         F.first("sketch").alias("sketch")), "text-classes")
-    pairs = stored(_prune(_candidates(classes), classes), "candidate-pairs")
+    shared = _shared_bands(classes)
+    near = _linked(_hub_pairs(shared), classes, docs)
+    far = _linked(_crossing_pairs(shared, components(near)), classes, docs)
+    links = near.union(far)
+    return signed.select("row_key", "doc_id", "set_id"), links, components(links)
+
+
+def _linked(candidates: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The candidate pairs that reach the threshold."""
+    pairs = stored(_prune(candidates, classes), "candidate-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     shown = classes.select("set_id", "row_key").join(involved, "set_id", "left_semi")
     texts = docs.select(row_key(docs).alias("row_key"), "text").join(shown, "row_key").select("set_id", "text")
-    links = stored(_verify(pairs, texts), "links")
-    return signed.select("row_key", "doc_id", "set_id"), links, components(links)
+    return stored(_verify(pairs, texts), "links")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the smallest document id of its
     group of near copies), ``copies`` (documents with its shingle set, itself included) and
-    ``links`` (other texts it was found to be linked with).
+    ``links`` (other texts found linked with it; links inside a group that its hubs already
+    hold together are not searched for).
 
     A group is everything connected by links. Texts without words, null ones included,
     match nothing and stand alone; a null id stays null. Repeated rows are copies of each
