@@ -63,6 +63,22 @@ def test_classes_equal_those_of_all_compared_pairs(spark):
     assert sorted(((r["doc_id"], r["class_id"]) for r in found.collect()), key=str) == want
 
 
+def test_copies_unlike_each_other_join_their_original(spark):
+    rng = random.Random(5)
+    original = _text(rng, 100).split()
+    rows = [" ".join(original)]
+    for i in range(40):
+        copy = list(original)
+        copy[5 + i], copy[50 + i] = "changed", "edited"
+        rows.append(" ".join(copy))
+    passage = _text(rng, 60)
+    rows += [f"{passage} {_text(rng, 40)}" for _ in range(40)]
+    assert len(_shingles(rows[1]) & _shingles(rows[20])) < 0.8 * len(_shingles(rows[1]) | _shingles(rows[20]))
+    found = near_duplicate_classes(spark.createDataFrame(list(enumerate(rows)), DOCS))
+    classes = {r["doc_id"]: r["class_id"] for r in found.collect()}
+    assert classes == {i: 0 if i <= 40 else i for i in range(len(rows))}
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = spark.createDataFrame(_corpus(), DOCS).withColumns(
         {"row_key": F.lit("kept"), "set_id": F.lit(1), "root": F.lit(None).cast("string")})
