@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwave.llm.decontamination import drop_contaminated, find_leaks
 from tillwave.llm.near_duplicates import (
     components,
+    crossing_pairs,
     drop_near_duplicates,
     least_matches,
     near_duplicate_classes,
@@ -79,6 +80,38 @@ def test_copies_unlike_each_other_join_their_original(spark):
     assert classes == {i: 0 if i <= 40 else i for i in range(len(rows))}
 
 
+def test_rare_shingles_miss_no_pair_at_the_threshold(spark):
+    rng = random.Random(11)
+    rows = []
+    for length in (1, 6, 14, 45, 300):
+        original = _text(rng, length).split()
+        for i in range(30):
+            copy = original[:length - rng.randrange(length // 4 + 1)]
+            for _ in range(rng.randrange(length // 40 + 2)):
+                copy[rng.randrange(len(copy))] = f"changed{rng.randrange(3)}"
+            rows.append((len(rows), 0 if i < 15 else i, " ".join(copy)))
+    sets = [_shingles(text) for _, _, text in rows]
+    want = {(i, j) for j in range(len(rows)) for i in range(j)
+            if rows[i][1] != rows[j][1] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    left = spark.createDataFrame(rows, "set_id long, root long, text string")
+    found = [tuple(r) for r in crossing_pairs(left).collect()]
+    assert want and want <= set(found) and len(found) == len(set(found))
+    assert all(a < b and rows[a][1] != rows[b][1] for a, b in found)
+
+
+def test_copies_below_the_threshold_seldom_become_candidates(spark):
+    rng = random.Random(12)
+    original = _text(rng, 200).split()
+    rows = []
+    for i in range(120):
+        copy = list(original)
+        for place in range(6 + i % 5, 200, 33 if i < 60 else 66):
+            copy[place] = f"changed{i}"
+        rows.append((i, i if i < 60 else 60, " ".join(copy)))
+    left = spark.createDataFrame(rows, "set_id long, root long, text string")
+    assert crossing_pairs(left).count() < len(rows)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = spark.createDataFrame(_corpus(), DOCS).withColumns(
         {"row_key": F.lit("kept"), "set_id": F.lit(1), "root": F.lit(None).cast("string")})

@@ -8,14 +8,14 @@ shingle sets of all others are compared exactly.
 
 Candidates come in two passes. First each text meets the best-connected text of every band
 it shares, usually the original of the others, so a group of n near copies costs about n
-comparisons. What these links leave apart is then compared in full: every two texts of
-different groups that share two bands.
+comparisons. Texts of different groups that still share a band are then searched again
+without loss, by their rarest shingles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ BANDS, BAND_VALUES = 25, 5
 STEP = 25
 # A pair is dropped when the posterior probability of reaching the threshold falls below this.
 TOLERANCE = 0.001
+# Texts are sorted into classes of size; each reaches this many times its smallest size.
+SIZE_STEP = 1.03
 # Shingles of compared texts a Python worker keeps (8 bytes each) before it starts afresh.
 CACHED_SHINGLES = 4_000_000
 
@@ -109,27 +111,70 @@ def _hub_pairs(shared: DataFrame) -> DataFrame:
             .select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct())
 
 
-def _crossing_pairs(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs (a, b), a < b, of classes with different roots that share two bands.
+def _unsettled(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """``set_id`` and ``root`` of the texts that share a band with a text of another root."""
+    rooted = stored(shared.join(roots.toDF("set_id", "root"), "set_id", "left")
+                    .select("set_id", F.coalesce("root", "set_id").alias("root"), "band"), "rooted-bands")
+    several = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    return rooted.join(several.where("low < high").select("band"), "band").select("set_id", "root").distinct()
 
-    A pair at the threshold shares two of the 25 bands with probability 0.9994; unlike
-    texts with a passage in common, which fill a single band, seldom do.
-    """
 
-    def crossing(keyed: DataFrame) -> DataFrame:
-        several = keyed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        return keyed.join(several.where("low < high").select("band"), "band")
+def crossing_pairs(left: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of texts with different roots that may reach the threshold.
 
-    rooted = (shared.join(roots.toDF("set_id", "root"), "set_id", "left")
-              .select("set_id", F.coalesce("root", "set_id").alias("root"), "band"))
-    bands = F.array_sort(F.collect_list("band"))
-    twos = F.flatten(F.transform("bands", lambda x, i: F.transform(
-        F.slice("bands", i + 2, BANDS), lambda y: F.xxhash64(x, y))))
-    keyed = (crossing(rooted).groupBy("set_id", "root").agg(bands.alias("bands"))
-             .select("set_id", "root", F.explode(twos).alias("band")))
-    met = stored(crossing(keyed), "crossing-bands")
-    return (met.toDF("band", "a", "root_a").join(met.toDF("band", "b", "root_b"), "band")
-            .where("a < b and root_a != root_b").select("a", "b").distinct())
+    ``left`` has ``set_id``, ``root`` and ``text``. Two texts that reach it share one of
+    their rarest shingles: if the first one they share, rarest first, stood too far back in
+    either, too few would follow. Edited copies of one text have rare shingles of their own
+    there, so those below the threshold seldom meet. No pair at the threshold is missed.
+    """
+    rare = _rare_shingles(left)
+    # Texts of one root never pair, so each key joins the texts outside its largest root
+    # with all of its texts: a large group meets only its few outsiders, not itself.
+    largest = (rare.groupBy("key", "root").agg(F.count(F.lit(1)).alias("texts")).groupBy("key")
+               .agg(F.count(F.lit(1)).alias("roots"), F.max(F.struct("texts", "root")).alias("top"))
+               .where("roots > 1").select("key", F.col("top.root").alias("largest")))
+    met = stored(rare.join(largest, "key"), "crossing-shingles")
+    outside = met.where("root != largest").drop("largest")
+    both = outside.alias("x").join(met.alias("y"), "key").where("x.root != y.root")
+    within = (F.least("x.rest", "y.rest") + 0.001) * (1 + THRESHOLD) >= (F.col("x.size") + F.col("y.size")) * THRESHOLD
+    return both.where(within).select(F.least("x.set_id", "y.set_id").alias("a"),
+                                     F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+
+
+def _rare_shingles(left: DataFrame) -> DataFrame:
+    """The shingles by which a text can meet others: ``set_id``, ``root``, ``size`` (distinct
+    shingles), ``rest`` (those from this one on, rarest first) and ``key``, which stands for
+    the shingle and the two texts' classes of size.
+
+    Texts of m and n shingles reach threshold t if they share t / (1 + t) * (m + n), so
+    ``rest`` bounds the size of the partners a shingle can lead to. Shingles of a single
+    root come first in the order and lead to none.
+    """
+
+    def distinct(texts: list[str]) -> dict[str, object]:
+        codes, starts = shingle_codes(texts)
+        sets = [np.unique(codes[a:b]).view(np.int64) for a, b in zip(starts[:-1], starts[1:])]
+        return {"size": [len(s) for s in sets], "codes": sets}
+
+    def size_class(size):
+        return F.floor(F.log(size) / log(SIZE_STEP))
+
+    sets = stored(map_texts(left, "text", "size long, codes array<long>", distinct), "shingle-sets")
+    codes = sets.select("set_id", "root", "size", F.explode("codes").alias("code"))
+    crossing = (codes.groupBy("code").agg(F.count(F.lit(1)).alias("texts"), F.min("root").alias("low"),
+                                          F.max("root").alias("high"))
+                .where("low < high").select("code", "texts"))
+    ordered = codes.join(crossing, "code").groupBy("set_id", "root", "size").agg(
+        F.array_sort(F.collect_list(F.struct("texts", "code"))).alias("codes"))
+    placed = (ordered.select("set_id", "root", "size", F.size("codes").alias("known"), F.posexplode("codes"))
+              .withColumn("rest", F.col("known") - F.col("pos")))
+    least = F.ceil(F.col("size") * THRESHOLD - 0.001)
+    most = F.floor(F.least(F.col("size") / THRESHOLD, F.col("rest") * (1 + 1 / THRESHOLD) - F.col("size")) + 0.001)
+    own = size_class(F.col("size"))
+    return (placed.withColumn("least", least).withColumn("most", most).where("least <= most")
+            .withColumn("other", F.explode(F.sequence(size_class(F.col("least")), size_class(F.col("most")))))
+            .select("set_id", "root", "size", "rest",
+                    F.xxhash64("col.code", F.least(own, "other"), F.greatest(own, "other")).alias("key")))
 
 
 def _prune(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -180,8 +225,7 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                     kept.append(i)
             yield batch.select(["a", "b"]).take(pa.array(kept, type=pa.int64()))
 
-    wanted = texts.dropDuplicates(["set_id"])
-    both = (pairs.join(wanted.toDF("a", "text_a"), "a").join(wanted.toDF("b", "text_b"), "b")
+    both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .select("a", "b", "text_a", "text_b"))
     return both.mapInArrow(exact, "a long, b long")
 
@@ -218,7 +262,8 @@ def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.first("sketch").alias("sketch")), "text-classes")
     shared = _shared_bands(classes)
     near = _linked(_hub_pairs(shared), classes, docs)
-    far = _linked(_crossing_pairs(shared, components(near)), classes, docs)
+    left = _texts(_unsettled(shared, components(near)), classes, docs)
+    far = _linked(crossing_pairs(left), classes, docs)
     links = near.union(far)
     return signed.select("row_key", "doc_id", "set_id"), links, components(links)
 
@@ -227,9 +272,14 @@ def _linked(candidates: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
     """The candidate pairs that reach the threshold."""
     pairs = stored(_prune(candidates, classes), "candidate-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    shown = classes.select("set_id", "row_key").join(involved, "set_id", "left_semi")
-    texts = docs.select(row_key(docs).alias("row_key"), "text").join(shown, "row_key").select("set_id", "text")
-    return stored(_verify(pairs, texts), "links")
+    return stored(_verify(pairs, _texts(involved, classes, docs)), "links")
+
+
+def _texts(wanted: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``wanted``, which has a ``set_id`` per row, with one ``text`` of each set."""
+    shown = classes.select("set_id", "row_key").join(wanted, "set_id")
+    texts = docs.select(row_key(docs).alias("row_key"), "text").join(shown, "row_key")
+    return texts.select(*wanted.columns, "text").dropDuplicates(["set_id"])
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
