@@ -12,6 +12,7 @@ from tillwave.llm.near_duplicates import (
     crossing_pairs,
     drop_near_duplicates,
     least_matches,
+    link_counts,
     near_duplicate_classes,
 )
 from tillwave.llm.shingles import shingle_codes, words
@@ -80,6 +81,39 @@ def test_copies_unlike_each_other_join_their_original(spark):
     assert classes == {i: 0 if i <= 40 else i for i in range(len(rows))}
 
 
+def _link_numbers(rows):
+    sets = [_shingles(text) for text in rows]
+    return [sum(bool(a) and a != b and len(a & b) >= 0.8 * len(a | b) for b in {frozenset(s) for s in sets})
+            for a in sets]
+
+
+def test_every_link_inside_a_group_counts(spark):
+    rng = random.Random(8)
+    original = _text(rng, 300).split()
+    rows = [text for _, text in _corpus() if text]
+    for i in range(60):
+        copy = list(original)
+        for _ in range(i // 8 + 1):
+            copy[rng.randrange(300)] = f"changed{i}"
+        rows.append(" ".join(copy))
+    want = _link_numbers(rows)
+    assert max(want) > 25
+    found = near_duplicate_classes(spark.createDataFrame(list(enumerate(rows)), DOCS))
+    assert {r["doc_id"]: r["links"] for r in found.collect()} == dict(enumerate(want))
+
+
+def test_links_between_blocks_of_a_large_group_count_once(spark):
+    rng = random.Random(9)
+    original = _text(rng, 60).split()
+    rows = []
+    for i in range(700):
+        copy = list(original)
+        copy[rng.randrange(60)] = f"changed{i}"
+        rows.append(" ".join(copy))
+    texts = spark.createDataFrame([(i, 0, text) for i, text in enumerate(rows)], "set_id long, root long, text string")
+    assert {r["set_id"]: r["links"] for r in link_counts(texts).collect()} == dict(enumerate(_link_numbers(rows)))
+
+
 def test_rare_shingles_miss_no_pair_at_the_threshold(spark):
     rng = random.Random(11)
     rows = []

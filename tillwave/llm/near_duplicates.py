@@ -9,7 +9,9 @@ shingle sets of all others are compared exactly.
 Candidates come in two passes. First each text meets the best-connected text of every band
 it shares, usually the original of the others, so a group of n near copies costs about n
 comparisons. Texts of different groups that still share a band are then searched again
-without loss, by their rarest shingles.
+without loss, by their rarest shingles. That settles the groups. How many texts of its group
+each text is linked with is counted from all their shingle sets, block by block; the pairs
+themselves are never rows.
 """
 
 from __future__ import annotations
@@ -36,6 +38,10 @@ TOLERANCE = 0.001
 SIZE_STEP = 1.03
 # Shingles of compared texts a Python worker keeps (8 bytes each) before it starts afresh.
 CACHED_SHINGLES = 4_000_000
+# Most texts and shingles, on average, of the blocks in which a group is compared with itself.
+BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1_000_000
+# Distinct shingles by which two blocks are compared at a time.
+COMPARED_SHINGLES = 4096
 
 
 def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> dict[int, int]:
@@ -141,6 +147,17 @@ def crossing_pairs(left: DataFrame) -> DataFrame:
                                      F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
 
 
+def _shingle_sets(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``text`` replaced by its distinct shingles, ``codes``, and their number, ``size``."""
+
+    def distinct(texts: list[str]) -> dict[str, object]:
+        codes, starts = shingle_codes(texts)
+        sets = [np.unique(codes[a:b]).view(np.int64) for a, b in zip(starts[:-1], starts[1:])]
+        return {"size": [len(s) for s in sets], "codes": sets}
+
+    return stored(map_texts(texts, "text", "size long, codes array<long>", distinct), "shingle-sets")
+
+
 def _rare_shingles(left: DataFrame) -> DataFrame:
     """The shingles by which a text can meet others: ``set_id``, ``root``, ``size`` (distinct
     shingles), ``rest`` (those from this one on, rarest first) and ``key``, which stands for
@@ -151,15 +168,10 @@ def _rare_shingles(left: DataFrame) -> DataFrame:
     root come first in the order and lead to none.
     """
 
-    def distinct(texts: list[str]) -> dict[str, object]:
-        codes, starts = shingle_codes(texts)
-        sets = [np.unique(codes[a:b]).view(np.int64) for a, b in zip(starts[:-1], starts[1:])]
-        return {"size": [len(s) for s in sets], "codes": sets}
-
     def size_class(size):
         return F.floor(F.log(size) / log(SIZE_STEP))
 
-    sets = stored(map_texts(left, "text", "size long, codes array<long>", distinct), "shingle-sets")
+    sets = _shingle_sets(left)
     codes = sets.select("set_id", "root", "size", F.explode("codes").alias("code"))
     crossing = (codes.groupBy("code").agg(F.count(F.lit(1)).alias("texts"), F.min("root").alias("low"),
                                           F.max("root").alias("high"))
@@ -252,8 +264,59 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _linked_texts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Which shingle sets of ``left`` (rows) and ``right`` (columns) reach the threshold."""
+    sizes = np.array([len(s) for s in left + right])
+    _, place, uses = np.unique(np.concatenate(left + right), return_inverse=True, return_counts=True)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    # Shingles of one text are shared with none; the others are numbered anew.
+    several = uses > 1
+    text, place = text[several[place]], (np.cumsum(several) - 1)[place[several[place]]]
+    order = np.argsort(place, kind="stable")
+    text, place = text[order], place[order]
+    shared = np.zeros((len(left), len(right)), dtype=np.float64)
+    for first in range(0, int(several.sum()), COMPARED_SHINGLES):
+        start, end = np.searchsorted(place, [first, first + COMPARED_SHINGLES])
+        has = np.zeros((len(sizes), COMPARED_SHINGLES), dtype=np.float32)
+        has[text[start:end], place[start:end] - first] = 1
+        shared += has[:len(left)] @ has[len(left):].T
+    return shared >= THRESHOLD * (sizes[:len(left), None] + sizes[None, len(left):] - shared)
+
+
+def link_counts(texts: DataFrame) -> DataFrame:
+    """``set_id`` and ``links``, the number of other texts of its root that reach the threshold.
+
+    ``texts`` has ``set_id``, ``root`` and ``text``. Each group is dealt to blocks of bounded
+    size and every two blocks meet in a task of their own, so no group is left to one task.
+    """
+
+    def count(blocks: pa.Table) -> pa.Table:
+        ids, sets = [], []
+        for members in blocks.column("members"):
+            ids.append(members.values.field("set_id").to_numpy(zero_copy_only=False))
+            sets.append([codes.values.to_numpy() for codes in members.values.field("codes")])
+        if len(ids) == 2:
+            linked = _linked_texts(*sets)
+            found = np.concatenate([linked.sum(axis=1), linked.sum(axis=0)])
+        elif blocks.column("low")[0] == blocks.column("high")[0]:
+            found = _linked_texts(sets[0], sets[0]).sum(axis=1) - 1
+        else:  # the other block has no texts
+            found = np.zeros(len(ids[0]), dtype=np.int64)
+        return pa.table({"set_id": np.concatenate(ids), "links": found.astype(np.int64)})
+
+    sets = _shingle_sets(texts)
+    dealt = sets.groupBy("root").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
+    blocks = (sets.join(dealt, "root").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+              .groupBy("root", "blocks", "block").agg(F.collect_list(F.struct("set_id", "codes")).alias("members")))
+    met = (blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+           .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "members"))
+    return (met.groupBy("root", "low", "high").applyInArrow(count, "set_id long, links long")
+            .groupBy("set_id").agg(F.sum("links").alias("links")))
+
+
 def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The signed documents, the verified links between classes, and each linked class's root."""
+    """The signed documents, one row per shingle set, and the root of each linked set."""
     signed = stored(signatures(docs), "signatures")
     worded = signed.where("set_id is not null")
     # Written, so that no later join is moved below this aggregate, where all copies would meet.
@@ -264,8 +327,7 @@ def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     near = _linked(_hub_pairs(shared), classes, docs)
     left = _texts(_unsettled(shared, components(near)), classes, docs)
     far = _linked(crossing_pairs(left), classes, docs)
-    links = near.union(far)
-    return signed.select("row_key", "doc_id", "set_id"), links, components(links)
+    return signed.select("row_key", "doc_id", "set_id"), classes, components(near.union(far))
 
 
 def _linked(candidates: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -285,25 +347,26 @@ def _texts(wanted: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the smallest document id of its
     group of near copies), ``copies`` (documents with its shingle set, itself included) and
-    ``links`` (other texts found linked with it; links inside a group that its hubs already
-    hold together are not searched for).
+    ``links`` (other texts, copies aside, that are at least 0.8 like it).
 
     A group is everything connected by links. Texts without words, null ones included,
     match nothing and stand alone; a null id stays null. Repeated rows are copies of each
     other and share a class. Case and punctuation do not count.
     """
-    signed, links, roots = _groups(docs)
+    signed, classes, roots = _groups(docs)
     sets = signed.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    degree = (links.select(F.explode(F.array("a", "b")).alias("set_id"))
-              .groupBy("set_id").agg(F.count(F.lit(1)).alias("links")))
-    rooted = stored(sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-                    .join(degree, "set_id", "left")
+    grouped = roots.withColumnRenamed("node", "set_id")
+    # Two texts that are a group have the one link that made them one.
+    larger = grouped.groupBy("root").agg(F.count(F.lit(1)).alias("texts")).where("texts > 2").select("root")
+    degree = link_counts(_texts(grouped.join(larger, "root").select("set_id", "root"), classes, docs))
+    rooted = stored(sets.join(grouped, "set_id", "left").join(degree, "set_id", "left")
+                    .withColumn("links", F.coalesce("links", F.when(F.col("root").isNotNull(), 1)))
                     .withColumn("root", F.coalesce("root", "set_id")), "rooted-classes")
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    classes = stored(rooted.join(ids, "root").select("set_id", "class_id", "copies", "links"),
-                     "class-ids")
-    return signed.join(classes, "set_id", "left").select(
+    named = stored(rooted.join(ids, "root").select("set_id", "class_id", "copies", "links"),
+                   "class-ids")
+    return signed.join(named, "set_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("copies", F.lit(1)).alias("copies"), F.coalesce("links", F.lit(0)).alias("links"))
 
