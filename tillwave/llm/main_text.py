@@ -3,7 +3,8 @@
 For every element of the page's tree the density is its characters per tag, adjusted for
 links: text outside links raises it, text inside links lowers it. The element whose
 children have the largest density sum holds the article; the least density on its path to
-the body is the threshold that tells neighbouring article parts from other blocks.
+the body is the threshold that tells other article parts from the blocks around them. An
+``article`` or ``main`` element is only a hint: it shows how far the text found in it extends.
 Elements that by their kind or class never hold article text are left out of the tree.
 """
 
@@ -11,6 +12,8 @@ from __future__ import annotations
 
 import math
 import re
+from collections import deque
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,26 +129,79 @@ def _measure(body: Element) -> list[Element]:
     return order
 
 
-def _article(order: list[Element]) -> list[Element]:
-    """The parts of the page that make up its article, in page order."""
+def _runs(parts: list[Element | str]) -> Iterator[list[Element | str]]:
+    """``parts`` in order: every block alone, and what stands between two blocks together."""
+    run = []
+    for part in parts:
+        if isinstance(part, Element) and part.tag in BLOCKS:
+            if run:
+                yield run
+            yield [part]
+            run = []
+        else:
+            run.append(part)
+    if run:
+        yield run
+
+
+def _extent(path: list[Element], order: list[Element]) -> Element:
+    """The widest ``article`` or ``main`` on ``path`` without others beside the path, or its start."""
+    marks = {}
+    for element in reversed(order):
+        marks[id(element)] = (element.tag in ARTICLES) + sum(
+            marks[id(p)] for p in element.parts if isinstance(p, Element))
+    extent, known = path[0], marks[id(path[0])]
+    for element in path[1:]:
+        known += element.tag in ARTICLES
+        if marks[id(element)] > known:
+            break
+        if element.tag in ARTICLES:
+            extent = element
+    return extent
+
+
+def _article(order: list[Element]) -> list[Element | str | None]:
+    """The parts of the page that make up its article, in page order; None where others stood."""
     parents = {id(p): e for e in order for p in e.parts if isinstance(p, Element)}
-    marked = [e for e in order if e.tag in ARTICLES and e.chars]
-    best = max(marked or order, key=lambda e: e.inner if e.inner else e.density / 1e6)
+    best = max(order, key=lambda e: e.inner if e.inner else e.density / 1e6)
     path = [best]
     while id(path[-1]) in parents:
         path.append(parents[id(path[-1])])
-    if marked:
-        return [next(e for e in reversed(path) if e.tag in ARTICLES)]
-    # Parts that stand beside the best subtree belong to the article if they are as dense
-    # as the thinnest element around it.
     threshold = min(e.density for e in path)
-    above = path[1] if len(path) > 1 else best
-    if above is best:
-        return [best]
-    return [p for p in above.parts if isinstance(p, Element) and (p is best or p.density >= threshold > 0)]
-
-
-def _blocks(roots: list[Element]) -> list[str]:
+    inner = _extent(path, order)
+    loose = inner.tag not in ARTICLES
+    article = deque([inner])
+    while id(inner) in parents:
+        above, before, after = parents[id(inner)], [], []
+        side = before
+        for run in _runs(above.parts):
+            around = any(p is inner for p in run)
+            if not around and not _belongs(run, threshold, loose):
+                side.append(None)
+                continue
+            for part in run:
+                if part is inner:
+                    side = after
+                else:
+                    side.append(part)
+        article.extendleft(reversed(before))
+        article.extend(after)
+        inner, loose = above, False
+    return list(article)
+
+
+def _belongs(run: list[Element | str], threshold: float, loose: bool) -> bool:
+    """Whether a block, or text between blocks, is as dense as the thinnest element around the
+    article. Any ``loose`` text counts, as what stands directly beside the article's core."""
+    if isinstance(run[0], Element) and run[0].tag in BLOCKS:
+        return run[0].density >= threshold > 0
+    linked = sum(p.link_chars for p in run if isinstance(p, Element))
+    free = sum(len(p) - p.count(" ") if isinstance(p, str) and p.strip() else 0 if isinstance(p, str) else p.chars
+               for p in run) - linked
+    return free > linked and (loose or free >= threshold)
+
+
+def _blocks(roots: list[Element | str | None]) -> list[str]:
     """Texts of all blocks below ``roots``; white space inside a block becomes one space."""
     blocks, inline = [], []
 
