@@ -3,8 +3,8 @@
 The lexicon holds the terms whose inverse document frequency lies in a band: neither
 words that every text has nor words that hardly any has. Of a text only its distinct
 lexicon terms count. Many random subsets of the lexicon are hashed, so that a text whose
-terms changed in part keeps some of its hashes. Subsets come in five sizes, from a
-quarter of the lexicon down to 1/1024; a text is told by those in which it has few terms.
+terms changed in part keeps some of its hashes. Subsets come in eight sizes, from a quarter
+of the lexicon down to 1/65536; a text is told by those in which it has few terms.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from tillwave.operators.enrich import bounded_broadcast
 # A lexicon has at most (mean distinct terms per text) / 0.05% terms, whatever the corpus.
 IDF_BAND = (3.9, 7.5)
 # Random choices per subset size, and the bits of a choice that must be zero for each size.
-# A hash of a term holds five choices of twelve bits.
-CHOICES, SIZES = 20, (2, 4, 6, 8, 10)
-# Terms a text may be expected to have in a subset for the subset to count.
+# A hash of a term holds four choices of sixteen bits.
+CHOICES, SIZES = 20, (2, 4, 6, 8, 10, 12, 14, 16)
+# Terms a text may be expected to have in a subset for the subset to count. The sparsest
+# subsets have no upper limit, so every text of many terms is told by some.
 EXPECTED = (0.12, 3.0)
 # Stands in every text and in the lexicon, so that a text without lexicon terms is kept.
 _MARK = 0
@@ -46,8 +47,8 @@ def lexicon(texts: DataFrame, band: tuple[float, float] = IDF_BAND) -> DataFrame
 def _subset_hash(choice: int, bits: int) -> Column:
     """Order-free hash of a text's terms in one random subset: equal sets of distinct terms
     have equal sums, as hashing them in sorted order would tell."""
-    draw = F.xxhash64("term", F.lit(choice // 5 + 1))
-    chosen = F.shiftrightunsigned(draw, 12 * (choice % 5)).bitwiseAND(F.lit((1 << bits) - 1)) == 0
+    draw = F.xxhash64("term", F.lit(choice // 4 + 1))
+    chosen = F.shiftrightunsigned(draw, 16 * (choice % 4)).bitwiseAND(F.lit((1 << bits) - 1)) == 0
     return F.sum(F.when(chosen & (F.col("term") != _MARK), F.col("mixed")).otherwise(F.lit(0).cast("long")))
 
 
@@ -71,7 +72,8 @@ def fingerprint(texts: DataFrame, terms: DataFrame) -> DataFrame:
         *[_subset_hash(choice, bits).alias(name) for name, bits, choice in parts])
     low, high = EXPECTED
     whole = F.when(F.col("n") > 0, F.xxhash64("all", "n")).otherwise(F.col("itself"))
-    told = [F.when((F.col(name) != 0) & F.col("n").between(low * (1 << bits), high * (1 << bits)),
+    most = {bits: high * (1 << bits) for bits in SIZES} | {SIZES[-1]: float("inf")}
+    told = [F.when((F.col(name) != 0) & F.col("n").between(low * (1 << bits), most[bits]),
                    F.right(F.hex(F.hash(name)), F.lit(8))) for name, bits, _ in parts]
     return sums.select(*keys, F.array(F.hex(whole), *told).alias("print"))
 
