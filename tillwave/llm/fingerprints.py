@@ -26,6 +26,11 @@ CHOICES, SIZES = 20, (2, 4, 6, 8, 10, 12, 14, 16)
 EXPECTED = (0.12, 3.0)
 # Stands in every text and in the lexicon, so that a text without lexicon terms is kept.
 _MARK = 0
+# Near copies are known by their smallest hashes of five words in a row: so many of each text,
+# where more than this share of all documents have one in common.
+SHINGLE_WORDS, SIGNS, CROWD = 5, 4, 0.0002
+# What a document that is like no other counts.
+_WHOLE = 1 << 24
 
 
 def text_terms(text: Column) -> Column:
@@ -34,10 +39,41 @@ def text_terms(text: Column) -> Column:
     return F.transform(F.filter(F.array_distinct(words), lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
+def _signs(text: Column) -> Column:
+    """The smallest hashes of five words in a row, of which near copies share most."""
+
+    def shingles(words: Column) -> Column:
+        hashes = F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, SHINGLE_WORDS)]))
+        return F.slice(hashes, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"(?U)\W+")
+    # Within a transform the words are split once, not for every shingle.
+    return F.slice(F.array_sort(F.array_distinct(F.transform(F.array(words), shingles)[0])), 1, SIGNS)
+
+
+def _weighted(texts: DataFrame) -> DataFrame:
+    """``text`` and ``weight``: a large group of copies or near copies weighs about as much as
+    one document, each of its texts a part."""
+    signed = texts.select("text", _signs(F.col("text")).alias("signs"))
+    least = max(1, int(CROWD * texts.count()))
+    crowds = stored(signed.select(F.explode("signs").alias("sign")).groupBy("sign")
+                    .agg(F.count(F.lit(1)).alias("crowd")).where(F.col("crowd") > least), "crowds")
+    known = bounded_broadcast(crowds)
+    for i in range(SIGNS):
+        signed = (signed.withColumn(f"sign{i}", F.get("signs", F.lit(i)))
+                  .join(known.toDF(f"sign{i}", f"crowd{i}"), f"sign{i}", "left"))
+    crowd = F.greatest(F.lit(1), *[F.col(f"crowd{i}") for i in range(SIGNS)])
+    return signed.select("text", F.ceil(F.lit(_WHOLE) / crowd).alias("weight"))
+
+
 def lexicon(texts: DataFrame, band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """``term`` of every word of ``text`` within the band, from all rows of ``texts``."""
-    counts = texts.select(F.explode(F.array_append(text_terms(F.col("text")), F.lit(_MARK).cast("long")))
-                          .alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    """``term`` of every word of ``text`` within the band, from all rows of ``texts``.
+
+    Large groups of copies and near copies count about once, so their words stay.
+    """
+    marked = F.array_append(text_terms(F.col("text")), F.lit(_MARK).cast("long"))
+    counts = (_weighted(texts).select("weight", F.explode(marked).alias("term"))
+              .groupBy("term").agg(F.sum("weight").alias("n")))
     counts = stored(counts, "term-counts")
     documents = counts.where(F.col("term") == _MARK).agg(F.max("n")).first()[0] or 0
     idf = F.log(F.lit(float(documents)) / F.col("n"))
