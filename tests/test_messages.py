@@ -67,8 +67,30 @@ def test_field_names_are_case_sensitive_and_unknown_fields_ignored(spark):
     assert row.transactionId is None and row.productId == "P1"
 
 
-def test_numbers_in_string_fields_keep_their_text(spark):
-    assert _decode_one(spark, b'{"customerId": 7}').customerId == "7"
+@pytest.mark.parametrize("sent, expected", [
+    ("7", "7"), ("1.50", "1.50"), ("1E5", "1E5"), ("-0.0", "-0.0"), ("12345678901234567890123", "12345678901234567890123"),
+    ("true", None), ("false", None), ("null", None), ('{"customerId": "x"}', None), ('[1, "x"]', None),
+    (r'"\"customerId\": 1.50, true"', '"customerId": 1.50, true'), ('"5"', "5"), ('""', "")])
+def test_string_fields_take_strings_and_numbers_as_sent(spark, sent, expected):
+    row = _decode_one(spark, ('{"productBrand": 2.0 , "customerId" : ' + sent + ', "productPrice": 1.50}').encode())
+    assert (row.productBrand, row.customerId, row.productPrice) == ("2.0", expected, 1.5)
+    total = decode_changelog(spark.createDataFrame(
+        [(bytearray(b'{"productBrand":' + sent.encode() + b',"total_sales":1E5}'), "totals_brand", 0, 1)],
+        "value binary, topic string, partition int, offset bigint")).first()
+    assert (total.report_key, total.total_sales) == (expected, 100000.0)
+
+
+@pytest.mark.parametrize("value", [
+    # Broken on purpose: more or less than one object.
+    '{"transactionId":"x"}] junk', '{"transactionId":"x"}]', '{"transactionId":"x"},{"~end":1}]', '[{"transactionId":"x"}]',
+    '{"transactionId":"x"},{"transactionId":"y"}', '{"transactionId":"x"} 5', '{"transactionId":"x"', '{"transactionId":1.2.3}',
+    '{"transactionId":01}', '{"transactionId":tru}'])
+def test_text_that_is_not_one_object_decodes_to_nothing(spark, value):
+    assert set(_decode_one(spark, value.encode())) == {None}
+    changelog = spark.createDataFrame([(bytearray(value.replace("transactionId", "productBrand").encode()), "totals_brand", 0, 1)],
+                                      "value binary, topic string, partition int, offset bigint")
+    row = decode_changelog(changelog).first()
+    assert row.report_key is None and row.total_sales is None
 
 
 def test_text_is_kept_as_sent(spark):

@@ -49,14 +49,45 @@ ISO_OFFSET_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d
 EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
-def json_object(text: Column, schema: T.StructType) -> Column:
-    """``text`` parsed as exactly one JSON object; null if it is anything else.
+# A JSON number with the blanks and the comma or bracket that end it.
+JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?(?=\s*[,}])"
 
-    The parser stops at the end of the first value it finds, so text is parsed as the only
-    element of an array: whatever follows the object makes the array unreadable or longer.
+
+def parse_objects(messages: DataFrame, schema: T.StructType, keep: tuple[str, ...], name: str) -> DataFrame:
+    """The message value as exactly one JSON object in column ``name``; null if it is anything else.
+
+    The parser stops at the end of the first value it finds, so text is parsed as the first
+    element of an array whose second is an end mark: whatever follows the object loses the
+    mark or moves it. The mark is a hash of the text, which no text can hold itself.
+    String fields take strings and the exact text of numbers; other JSON types give null.
+    Each step is a projection of its own, so that the parser runs once per message.
+    """
+    mark = F.xxhash64("~text")
+    ended = T.StructType([*schema.fields, T.StructField("~end", T.LongType())])
+    array = F.concat(F.lit("["), _strings_as_sent(F.col("~text"), schema), F.lit(',{"~end":'),
+                     mark.cast("string"), F.lit("}]"))
+    parsed = (messages.select(*keep, message_text("value").alias("~text"))
+              .select(*keep, "~text", F.from_json(array, T.ArrayType(ended), DECODE_OPTIONS).alias("~parsed")))
+    whole = (F.size("~parsed") == 2) & (F.get("~parsed", F.lit(1))["~end"] == mark)
+    return parsed.select(*keep, F.when(whole, F.get("~parsed", F.lit(0))).alias(name))
+
+
+def _strings_as_sent(text: Column, schema: T.StructType) -> Column:
+    """``text`` with the numbers in string fields quoted, which keeps their digits as sent,
+    and fields that hold another type renamed, so that they are missing.
+
+    Patterns are slow, so they run only where a plain search doesn't find every field with
+    a string in an object without inner ones.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), DECODE_OPTIONS)
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    names = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    if not names:
+        return text
+    strings = reduce(lambda a, b: a & b, [F.contains(text, F.lit(f'"{n}": "')) | F.contains(text, F.lit(f'"{n}":"'))
+                                          for n in names])
+    field = rf'(?<!\\)"({"|".join(names)})"(\s*:\s*)'
+    quoted = F.regexp_replace(text, f"{field}({JSON_NUMBER})", '"$1"$2"$3"')
+    return (F.when(strings & (F.locate("{", text, 2) == 0), text)
+            .otherwise(F.regexp_replace(quoted, rf"{field}(?=[tf\[{{])", '"~$1"$2')))
 
 
 def sale_schema(fields: list[str] | None = None) -> T.StructType:
@@ -98,11 +129,10 @@ def decode_sales(messages: DataFrame, keep: tuple[str, ...] = (),
     the default is all ten, in wire order.
     """
     schema = sale_schema(fields)
-    parsed = json_object(message_text("value"), schema).alias("sale")
     columns = [sale_time(F.col("sale.transactionDate")).alias("transactionDate")
                if f.name == "transactionDate" else F.col(f"sale.{f.name}")
                for f in schema.fields]
-    return messages.select(*keep, parsed).select(*keep, *columns)
+    return parse_objects(messages, schema, keep, "sale").select(*keep, *columns)
 
 
 def all_fields_null(columns: list[str] = SALE_COLUMNS) -> Column:
@@ -137,12 +167,12 @@ def decode_changelog(messages: DataFrame, report_topics: dict[str, str] = REPORT
     method as sent, the day as ``yyyy-MM-dd``, the hour as ``yyyy-MM-dd HH:mm:ss``
     in UTC, the month as ``yyyy-MM``. An unreadable value leaves both null.
     """
-    parsed = json_object(message_text("value"), CHANGELOG_VALUE_SCHEMA)
     report = None
     for topic, name in report_topics.items():
         is_topic = F.col("topic") == topic
         report = F.when(is_topic, F.lit(name)) if report is None else report.when(is_topic, F.lit(name))
-    staged = messages.select(*keep, report.alias("report"), parsed.alias("v"))
+    staged = (parse_objects(messages, CHANGELOG_VALUE_SCHEMA, tuple(dict.fromkeys([*keep, "topic"])), "v")
+              .select("*", report.alias("report")))
     key = (F.when(F.col("report") == "brand", F.col("v.productBrand"))
            .when(F.col("report") == "payment", F.col("v.payment_method"))
            .when(F.col("report") == "day", F.date_format(F.col("v.transaction_date"), "yyyy-MM-dd"))

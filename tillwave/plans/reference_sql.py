@@ -22,7 +22,8 @@ def json_object(text: str) -> str:
 def string_field(doc: str, name: str) -> str:
     path = f"'$.\"{name}\"'"
     return (f"CASE json_type({doc}, {path}) WHEN 'VARCHAR' THEN json_extract_string({doc}, {path}) "
-            f"WHEN 'NULL' THEN NULL ELSE CAST(json_extract({doc}, {path}) AS VARCHAR) END")
+            f"ELSE CASE WHEN json_type({doc}, {path}) IN {JSON_NUMBER_TYPES} "
+            f"THEN CAST(json_extract({doc}, {path}) AS VARCHAR) END END")
 
 
 def double_field(doc: str, name: str) -> str:
