@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duck
+from tillwave.plans import archive_repair
 from tillwave.plans import archive_reports as archive
 from tillwave.plans import changelog_reports as reports
 from tillwave.plans import publishing
@@ -30,6 +31,7 @@ CASES = [
     (archive.daily_payment_share, archive.DAILY_PAYMENT_SHARE_SQL),
     (archive.brand_day_share, archive.BRAND_DAY_SHARE_SQL),
     (archive.brand_revenue_share, archive.BRAND_REVENUE_SHARE_SQL),
+    (archive_repair.repair_archive, archive_repair.REPAIR_ARCHIVE_SQL),
     (messages.decode_messages, messages.DECODE_MESSAGES_SQL),
     (messages.quarantine_messages, messages.QUARANTINE_MESSAGES_SQL),
     (messages.revenue_by_catalog_brand, messages.REVENUE_BY_CATALOG_BRAND_SQL),

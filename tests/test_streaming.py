@@ -20,6 +20,7 @@ from tillwave.sources.tables import read_table, stream_path
 from tillwave.sources.topics import Topic, kafka_sink_options, kafka_source_options
 from tillwave.streaming import jobs, processing, refresh
 from tillwave.streaming.archive import jdbc_options
+from tillwave.streaming.dashboard import run_dashboard
 from tillwave.streaming.totals import final_totals
 from tillwave.streaming.triggers import await_all
 
@@ -174,3 +175,19 @@ def test_batch_reports_run_on_the_processing_job_folder(spark, odd, scratch):
     # One micro-batch per key, so each key's peak is its final total.
     assert_same_rows(changelog_reports.brand_share(spark, layout.root), con,
                      jobs.BRAND_REPORT_STREAM_SQL)
+
+
+def test_the_dashboard_is_the_same_for_any_batch_split(spark, odd, scratch):
+    sales = read_table(spark, odd, "unpriced_sales")
+    sales.repartition(4).write.parquet(f"{scratch}/unpriced_sales.parquet")
+    catalog = read_table(spark, odd, "product_catalog")
+    layout, reports = processing.Layout(f"{scratch}/job"), f"{scratch}/reports"
+    topic = Topic("pos_transactions", folder=f"{scratch}/topic")
+    run_dashboard(spark, jobs.incoming_sales(spark, scratch, 1), catalog, topic, layout, reports)
+    want = _rows(jobs.live_dashboard(spark, odd))
+    assert _rows(changelog_reports.read_reports(spark, reports)) == want
+    # Sales that come in later are taken up where the last run ended.
+    sales.write.mode("append").parquet(f"{scratch}/unpriced_sales.parquet")
+    run_dashboard(spark, jobs.incoming_sales(spark, scratch), catalog, topic, layout, reports)
+    doubled = {r[:2]: r[3] for r in _rows(changelog_reports.read_reports(spark, reports))}
+    assert doubled == {r[:2]: 2 * r[3] for r in want}

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwave.plans import (
+    archive_repair,
     archive_reports,
     changelog_reports,
     publishing,
@@ -40,6 +41,7 @@ JOBS: dict[str, Job] = {
         "reconcile_totals", "refresh_reports"]),
     "decode_changelog": changelog_reports.decode_changelog_messages,
     "snapshot_merge": snapshot_store.snapshot_merge,
+    "repair_archive": archive_repair.repair_archive,
     **_public_jobs(sales_quality, [
         "refunds_by_brand", "late_sales", "redelivered_messages", "top_products",
         "customer_activity", "basket_sizes"]),
@@ -47,5 +49,6 @@ JOBS: dict[str, Job] = {
         "archive_stream", "restart_archive_stream", "brand_totals_stream", "day_totals_stream",
         "hour_totals_stream", "payment_totals_stream", "month_totals_stream", "late_rows_stream",
         "restart_stream", "process_stream", "backfill_stream", "update_changelog",
-        "brand_report_stream", "publish_sales_stream"]),
+        "brand_report_stream", "publish_sales_stream", "live_dashboard", "reseed_totals_stream",
+        "archive_compaction"]),
 }

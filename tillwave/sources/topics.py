@@ -7,9 +7,8 @@ a landed message table reads; Kafka needs the ``spark-sql-kafka`` package on the
 classpath.
 
 A folder topic holds one sub-folder per publish (``batch=<number>-<writer>-<id>``) and
-takes one writer at a time. A publish adds to what is there; only a publish repeated
-under its own writer and id, as a micro-batch replayed after a failure is, replaces its
-own sub-folder.
+takes one writer at a time. A publish adds to what is there; one repeated under its own
+writer and id, as a micro-batch replayed after a failure is, is never added twice.
 """
 
 from __future__ import annotations
@@ -99,7 +98,8 @@ class Topic:
             return spark.readStream.format("kafka").options(**{**opts, **self.options}).load()
         if starting_offsets != "earliest":
             raise ValueError("a folder topic can only be read from its earliest file")
-        reader = self._file_reader(spark.readStream)
+        # Sub-folders are no partition columns, so a topic may start out empty.
+        reader = self._file_reader(spark.readStream).option("recursiveFileLookup", "true")
         if max_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
         return reader.parquet(self.folder).select(*MESSAGE_COLUMNS)
@@ -108,7 +108,8 @@ class Topic:
         """Add ``key``/``value`` rows as one publish.
 
         In a folder topic a publish repeated with the same ``writer`` and ``publish_id``
-        replaces its first attempt; without an id every publish is a new one.
+        changes nothing if the first attempt was written to its end, as a stream may have
+        read it, and else replaces it; without an id every publish is a new one.
         """
         if self.on_kafka:
             (messages.select("key", "value").write.format("kafka")
@@ -117,6 +118,8 @@ class Topic:
         own = f"-{writer}-{uuid.uuid4().hex if publish_id is None else publish_id}"
         taken = [n for n in folder_names(messages.sparkSession, self.folder) if n.startswith("batch=")]
         name = next((n for n in taken if n[18:] == own), None)
+        if name and "_SUCCESS" in folder_names(messages.sparkSession, f"{self.folder}/{name}"):
+            return
         number = (int(name[6:18]) if name
                   else max((int(n[6:18]) for n in taken), default=-1) + 1)
         envelope(messages, self.name, number).write.mode("overwrite").parquet(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwave.schemas import SALE_COLUMNS
+from tillwave.streaming.compaction import read_compacted
 from tillwave.streaming.triggers import DEFAULT_INTERVAL, query_name, trigger_options
 
 
@@ -77,8 +78,8 @@ def jdbc_read_options(options: dict[str, str], partition_column: str | None = No
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The committed rows of a Parquet archive."""
-    return spark.read.parquet(archive_dir).select(*SALE_COLUMNS)
+    """The committed rows of a Parquet archive, compacted or not."""
+    return read_compacted(spark, archive_dir)
 
 
 def archive_stream_source(spark: SparkSession, archive_dir: str, schema,

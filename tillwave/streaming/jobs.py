@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwave.operators import rollups
-from tillwave.operators.enrich import price_sales
-from tillwave.operators.messages import decode_changelog, decode_sales, encode_sales
+from tillwave.operators.messages import decode_changelog, decode_sales
 from tillwave.operators.shares import with_share, with_share_label
+from tillwave.plans.changelog_reports import read_reports
+from tillwave.plans.publishing import ENRICH_SALES_SQL
 from tillwave.plans.reference_sql import decoded_sales_sql
 from tillwave.session import new_work_dir
 from tillwave.sources.tables import read_table, stream_path, table_path
 from tillwave.sources.topics import Topic, land_segments
 from tillwave.streaming import processing
 from tillwave.streaming.archive import read_archive
+from tillwave.streaming.compaction import compact_archive
+from tillwave.streaming.dashboard import run_dashboard, start_publishing
+from tillwave.streaming.recovery import start_continued_rollups
 from tillwave.streaming.totals import (
     DEFAULT_STATE_PARTITIONS,
     TOTALS_TOPICS,
     final_totals,
-    publish_batches,
     publish_totals,
     running_totals,
     stateful_query_settings,
@@ -246,21 +249,56 @@ def brand_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("productBrand", "total_sales", "share", "share_label")
 
 
+def incoming_sales(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    """The unpriced sales in ``tables_dir`` as a stream."""
+    schema = spark.read.parquet(table_path(tables_dir, "unpriced_sales")).schema
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(stream_path(tables_dir, "unpriced_sales"))
+
+
 def publish_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price incoming unpriced sales against the catalog and publish them; return the topic."""
     work = new_work_dir(spark, "publish-stream")
-    schema = spark.read.parquet(table_path(tables_dir, "unpriced_sales")).schema
-    incoming = spark.readStream.schema(schema).parquet(stream_path(tables_dir, "unpriced_sales"))
-    priced = price_sales(incoming, read_table(spark, tables_dir, "product_catalog"))
     topic = Topic(SALES_TOPIC, folder=f"{work}/{SALES_TOPIC}")
-    query = (encode_sales(priced).writeStream
-             .foreachBatch(publish_batches(topic, f"{work}/checkpoints/publish"))
-             .option("checkpointLocation", f"{work}/checkpoints/publish")
-             .trigger(**trigger_options(None)).queryName(query_name("publish_sales")).start())
+    query = start_publishing(incoming_sales(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"),
+                             topic, f"{work}/checkpoints/publish")
     await_all(spark, [query])
     return topic.read(spark).select("key", "value")
 
 
+def live_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price, publish and process the incoming sales, and build the dashboard reports from
+    the published totals; return the reports."""
+    layout = processing.Layout(new_work_dir(spark, "dashboard"))
+    topic = Topic(SALES_TOPIC, folder=f"{layout.root}/{SALES_TOPIC}")
+    run_dashboard(spark, incoming_sales(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"),
+                  topic, layout, f"{layout.root}/reports")
+    return read_reports(spark, f"{layout.root}/reports")
+
+
+# ---------------------------------------------------------------- recovery and upkeep
+
+def reseed_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running totals whose checkpoints are lost: start from the archived sales, go on with
+    the sales topic; return the last published totals."""
+    layout = processing.Layout(new_work_dir(spark, "reseed"))
+    await_all(spark, start_continued_rollups(spark, read_table(spark, tables_dir, "sale_archive"),
+                                             landed_sales_topic(tables_dir), layout,
+                                             dict.fromkeys(TOTALS_TOPICS)))
+    return processing.published_totals(spark, layout)
+
+
+def archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the sales topic in several micro-batches, compact the archive's files into
+    files of one day each, and return the archive as its readers see it."""
+    work = new_work_dir(spark, "compaction")
+    layout = processing.Layout(work)
+    topic = replay_topic(spark, tables_dir, f"{work}/sales")
+    await_all(spark, [processing.start_archive(spark, topic, layout, None, max_per_trigger=1)])
+    compact_archive(spark, layout.archive_dir)
+    return read_archive(spark, layout.archive_dir)
 
 
 # Reference SQL (DuckDB) for the stream jobs: what each leaves behind once the
@@ -323,3 +361,37 @@ SELECT productBrand, total_sales, share,
          AS share_label
 FROM shared
 """
+
+ARCHIVE_COMPACTION_SQL = ARCHIVE_STREAM_SQL
+
+
+def _totals_sql(sales: str) -> str:
+    """The four running totals over a SELECT of sales with zone-less UTC times."""
+    return f"""
+WITH s AS ({sales}),
+keyed AS (
+  SELECT 'brand' AS report, productBrand AS report_key, totalPrice FROM s
+  UNION ALL SELECT 'day', strftime(transactionDate, '%Y-%m-%d'), totalPrice FROM s
+  UNION ALL SELECT 'hour', strftime(transactionDate, '%Y-%m-%d %H:00:00'), totalPrice FROM s
+  UNION ALL SELECT 'payment', paymentMethod, totalPrice FROM s)
+SELECT report, report_key, sum(totalPrice) AS total_sales FROM keyed GROUP BY 1, 2"""
+
+
+_TOTALLED = "productBrand, paymentMethod, totalPrice"
+RESEED_TOTALS_STREAM_SQL = _totals_sql(f"""
+  SELECT {_TOTALLED}, CAST(transactionDate AS TIMESTAMP) AS transactionDate FROM ({_DECODED})
+  UNION ALL SELECT {_TOTALLED}, timezone('UTC', transactionDate) FROM sale_archive""")
+
+LIVE_DASHBOARD_SQL = f"""
+WITH totals AS (
+  SELECT *, CASE WHEN report IN ('brand', 'payment')
+                 THEN total_sales / nullif(sum(total_sales) OVER (PARTITION BY report), 0) END AS share
+  FROM ({_totals_sql(ENRICH_SALES_SQL)}) WHERE report_key IS NOT NULL AND total_sales IS NOT NULL)
+SELECT report, report_key,
+       CASE report WHEN 'day' THEN report_key
+                   WHEN 'hour' THEN printf('%d:00 - %d:00', hour(CAST(report_key AS TIMESTAMP)),
+                                           hour(CAST(report_key AS TIMESTAMP)) + 1)
+                   ELSE report_key || ' – ' || printf('%.1f', share * 100) || '%' END AS label,
+       total_sales, share
+FROM totals
+"""
