@@ -50,5 +50,5 @@ JOBS: dict[str, Job] = {
         "hour_totals_stream", "payment_totals_stream", "month_totals_stream", "late_rows_stream",
         "restart_stream", "process_stream", "backfill_stream", "update_changelog",
         "brand_report_stream", "publish_sales_stream", "live_dashboard", "reseed_totals_stream",
-        "archive_compaction"]),
+        "archive_compaction", "deduplicated_totals_stream"]),
 }

@@ -27,6 +27,7 @@ from tillwave.streaming import processing
 from tillwave.streaming.archive import read_archive
 from tillwave.streaming.compaction import compact_archive
 from tillwave.streaming.dashboard import run_dashboard, start_publishing
+from tillwave.streaming.deliveries import start_deduplicated_archive
 from tillwave.streaming.recovery import start_continued_rollups
 from tillwave.streaming.totals import (
     DEFAULT_STATE_PARTITIONS,
@@ -290,6 +291,15 @@ def reseed_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return processing.published_totals(spark, layout)
 
 
+def deduplicated_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running totals that count a sale once when its message is delivered again within an
+    hour; return the last published totals."""
+    layout = processing.Layout(new_work_dir(spark, "deduplicated"))
+    await_all(spark, [start_deduplicated_archive(spark, landed_sales_topic(tables_dir), layout, None)])
+    await_all(spark, processing.start_rollups(spark, layout, dict.fromkeys(TOTALS_TOPICS)))
+    return processing.published_totals(spark, layout)
+
+
 def archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the sales topic in several micro-batches, compact the archive's files into
     files of one day each, and return the archive as its readers see it."""
@@ -382,6 +392,14 @@ RESEED_TOTALS_STREAM_SQL = _totals_sql(f"""
   SELECT {_TOTALLED}, CAST(transactionDate AS TIMESTAMP) AS transactionDate FROM ({_DECODED})
   UNION ALL SELECT {_TOTALLED}, timezone('UTC', transactionDate) FROM sale_archive""")
 
+# Messages that follow an equal one of their partition within an hour are left out.
+COUNTED_MESSAGES_SQL = """
+SELECT * FROM transaction_messages
+QUALIFY value IS NULL OR coalesce("timestamp" - lag("timestamp") OVER (
+  PARTITION BY topic, "partition", key, value ORDER BY "offset") > INTERVAL 1 HOUR, true)
+"""
+DEDUPLICATED_TOTALS_STREAM_SQL = _totals_sql(decoded_sales_sql(f"({COUNTED_MESSAGES_SQL})", []))
+
 LIVE_DASHBOARD_SQL = f"""
 WITH totals AS (
   SELECT *, CASE WHEN report IN ('brand', 'payment')
