@@ -31,6 +31,8 @@ CASES = [
     (archive.daily_payment_share, archive.DAILY_PAYMENT_SHARE_SQL),
     (archive.brand_day_share, archive.BRAND_DAY_SHARE_SQL),
     (archive.brand_revenue_share, archive.BRAND_REVENUE_SHARE_SQL),
+    (archive.revenue_cube, archive.REVENUE_CUBE_SQL),
+    (messages.price_at_sale_time, messages.PRICE_AT_SALE_TIME_SQL),
     (archive_repair.repair_archive, archive_repair.REPAIR_ARCHIVE_SQL),
     (messages.decode_messages, messages.DECODE_MESSAGES_SQL),
     (messages.quarantine_messages, messages.QUARANTINE_MESSAGES_SQL),

@@ -10,6 +10,7 @@ from tillwave.plans import (
     archive_repair,
     archive_reports,
     changelog_reports,
+    customer_counts,
     publishing,
     sales_messages,
     sales_quality,
@@ -30,10 +31,10 @@ JOBS: dict[str, Job] = {
         "revenue_by_month", "count_per_brand", "brand_day_revenue", "brand_hour_revenue",
         "brand_month_revenue", "payment_day_revenue", "payment_brand_revenue",
         "hour_of_day_revenue", "product_revenue", "units_per_brand", "customer_revenue",
-        "daily_payment_share", "brand_day_share", "brand_revenue_share"]),
+        "daily_payment_share", "brand_day_share", "brand_revenue_share", "revenue_cube"]),
     **_public_jobs(sales_messages, [
         "decode_messages", "quarantine_messages", "encode_transactions",
-        "revenue_by_catalog_brand", "price_mismatch"]),
+        "revenue_by_catalog_brand", "price_mismatch", "price_at_sale_time"]),
     **_public_jobs(publishing, ["enrich_sales", "publish_sales", "unmatched_sales"]),
     **_public_jobs(changelog_reports, [
         "brand_snapshot", "payment_snapshot", "day_snapshot", "hour_snapshot", "latest_snapshot",
@@ -42,6 +43,7 @@ JOBS: dict[str, Job] = {
     "decode_changelog": changelog_reports.decode_changelog_messages,
     "snapshot_merge": snapshot_store.snapshot_merge,
     "repair_archive": archive_repair.repair_archive,
+    "unique_customers": customer_counts.unique_customers,
     **_public_jobs(sales_quality, [
         "refunds_by_brand", "late_sales", "redelivered_messages", "top_products",
         "customer_activity", "basket_sizes"]),

@@ -279,3 +279,31 @@ SELECT productBrand, total_sales, share,
          AS share_label
 FROM shared
 """
+
+
+def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue by brand, payment method and month in every combination, with the grand total.
+
+    The flags ``by_brand``, ``by_payment`` and ``by_month`` tell what a row is grouped by, so
+    a null key differs from a subtotal. The sales are summed once at the finest level; the
+    eight combinations are built from those few rows.
+    """
+    finest = rollups.revenue(_archive(spark, tables_dir), rollups.Rollup(
+        "cube", (rollups.BRAND, rollups.PAYMENT, rollups.YEAR, rollups.MONTH)))
+    month = F.struct("year", "month")
+    cube = finest.withColumn("dated", month).cube("productBrand", "payment_method", "dated").agg(
+        *[(F.grouping(key) == 0).alias(flag) for key, flag in (
+            ("productBrand", "by_brand"), ("payment_method", "by_payment"), ("dated", "by_month"))],
+        F.sum("total_sales").alias("total_sales"))
+    return cube.select("by_brand", "by_payment", "by_month", "productBrand",
+                       F.col("payment_method").alias("paymentMethod"), "dated.year", "dated.month", "total_sales")
+
+
+REVENUE_CUBE_SQL = """
+SELECT grouping(productBrand) = 0 AS by_brand, grouping(paymentMethod) = 0 AS by_payment, grouping(dated) = 0 AS by_month,
+       productBrand, paymentMethod, dated.year AS year, dated.month AS month, sum(totalPrice) AS total_sales
+FROM (SELECT productBrand, paymentMethod, totalPrice, {
+        'year': CAST(year(timezone('UTC', transactionDate)) AS INTEGER),
+        'month': CAST(month(timezone('UTC', transactionDate)) AS INTEGER)} AS dated FROM sale_archive)
+GROUP BY CUBE (productBrand, paymentMethod, dated)
+"""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillwave.operators import rollups
 from tillwave.operators.enrich import price_checks, with_catalog_brand
 from tillwave.operators.messages import decode_sales, encode_sales, quarantine_sales_messages
+from tillwave.operators.prices import charged_prices, price_at_sale
 from tillwave.plans.reference_sql import decoded_sales_sql
-
 from tillwave.session import new_work_dir
 from tillwave.sources.tables import read_table
 
@@ -87,3 +87,23 @@ SELECT * FROM (
   FROM ({_DECODED}) d JOIN product_catalog c ON d.productId = c.productId)
 WHERE price_differs OR total_differs
 """
+
+
+def price_at_sale_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpriced sales with the price that was charged when they took place."""
+    history = decode_sales(read_table(spark, tables_dir, MESSAGES), keep=("timestamp", "partition", "offset"),
+                           fields=["productId", "productPrice", "transactionDate"])
+    return price_at_sale(read_table(spark, tables_dir, "unpriced_sales"), charged_prices(history))
+
+
+PRICE_AT_SALE_TIME_SQL = f"""
+WITH history AS (
+  SELECT productId, transactionDate AS sold_at, arg_max(productPrice, ("timestamp", "partition", "offset")) AS price
+  FROM ({decoded_sales_sql(MESSAGES, ["timestamp", "partition", "offset"])})
+  WHERE productPrice IS NOT NULL AND transactionDate IS NOT NULL GROUP BY ALL)
+SELECT s.transactionId, s.productId, s.productQuantity, s.customerId,
+       timezone('UTC', s.transactionDate) AS transactionDate, s.paymentMethod,
+       h.price AS productPrice, h.price * s.productQuantity AS totalPrice
+FROM unpriced_sales s ASOF LEFT JOIN history h
+  ON s.productId = h.productId AND timezone('UTC', s.transactionDate) >= h.sold_at
+"""
