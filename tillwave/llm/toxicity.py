@@ -1,12 +1,15 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
 Words are first read as roles: insult, threat, target ("you"), negation, reported speech.
-Three small transducers rewrite the role sequence of a clause - what stands behind a target
-is aimed, behind a negation denied, behind a verb of speech reported - and are composed
-into one machine that reads each clause once. A document's weight is the sum over matched
-clauses, and its score the share of labelled documents of like weight that are toxic.
-Insults are learned from labelled documents, as words and as word stems, so that inflected
-forms and compounds count too; the other roles are closed lists.
+Small transducers rewrite the role sequence of a clause - a target shortly behind a threat is
+threatened, an insult behind a target aimed, and either behind a negation denied or behind a
+verb of speech reported - and are composed into one machine that reads each clause once. A
+threat without a target ("beat the eggs") weighs nothing. A document's weight is the sum over
+its different matches, by length beyond a few pages, so that neither repeating nor joining
+harmless texts makes them toxic; its score is the share of labelled documents of like weight
+that are toxic. Insults are learned from labelled documents in whatever languages they have,
+as words and as word stems, so that inflected forms and compounds count too; the other roles
+are closed lists in English, German, French and Spanish.
 """
 
 from __future__ import annotations
@@ -27,15 +30,19 @@ TOXIC_SCORE = 0.3
 
 ROLES = {
     "insult": "idiot moron stupid scum loser trash worthless pathetic",
-    "threat": "kill hurt destroy beat shoot stab burn crush",
-    "target": "you your yours he she they him her them his their u ur",
-    "negation": "not no never neither nor hardly isn aren wasn weren don doesn didn",
-    "report": "said says say told wrote writes called calls claimed quoted reported alleged",
+    "threat": "kill hurt destroy beat shoot stab burn crush töte töten umbringen schlage tuer frapper brûler matar mato golpear",
+    "target": "you your yours yourself he she him her u ur dich dir dein toi ton ti",
+    "negation": "not no never neither nor hardly isn aren wasn weren don doesn didn nicht kein keine nie pas jamais nunca",
+    "report": "said says say told wrote writes called calls claimed quoted reported alleged sagte nannte dit dijo",
 }
 # What a matched word adds by its final reading; a word with several marks takes the product.
 # A learned stem also begins harmless words, so one match tells less than a whole word.
-WEIGHTS = {"insult": 1.0, "stem": 0.5, "threat": 0.2}
+WEIGHTS = {"insult": 1.0, "stem": 0.5, "target+threatened": 1.0}
 MARKS = {"aimed": 1.5, "denied": 0.3, "reported": 0.5}
+# Words behind a threat in which a target is threatened.
+THREAT_REACH = 2
+# Texts of more characters than this are weighed by their matches per so many.
+FULL_LENGTH = 6000
 NEGATION_REACH = 3
 
 # Learned insults: at least this log-likelihood ratio between toxic and clean documents
@@ -57,15 +64,14 @@ class Transducer(NamedTuple):
     arcs: dict[tuple[int, str], tuple[int, str]]
 
 
-def _marking(mark: str, opener: str, reach: int, symbols: list[str]) -> Transducer:
-    """Marks insults and threats up to ``reach`` words behind an ``opener`` (0: clause end)."""
+def _marking(mark: str, opener: str, reach: int, symbols: list[str], marked: tuple[str, ...]) -> Transducer:
+    """Marks the ``marked`` symbols up to ``reach`` words behind an ``opener`` (0: clause end)."""
     arcs = {}
     last = reach or 1
     for state in range(last + 1):
         for symbol in symbols:
-            after = last if symbol == opener else state if not reach else max(state - 1, 0)
-            marks = state and symbol.split("+")[0] in WEIGHTS
-            arcs[state, symbol] = (after, f"{symbol}+{mark}" if marks else symbol)
+            after = last if symbol.split("+")[0] == opener else state if not reach else max(state - 1, 0)
+            arcs[state, symbol] = (after, f"{symbol}+{mark}" if state and symbol.startswith(marked) else symbol)
     return Transducer(arcs)
 
 
@@ -89,19 +95,21 @@ def clause_grammar() -> Transducer:
     """The composed machine for a clause."""
     symbols = [*ROLES, "stem", _OTHER]
     machine = None
-    for mark, opener, reach in (("aimed", "target", 0), ("denied", "negation", NEGATION_REACH),
-                                ("reported", "report", 0)):
-        step = _marking(mark, opener, reach, symbols)
+    insults, weighed = ("insult", "stem"), tuple(WEIGHTS)
+    for mark, opener, reach, marked in (("threatened", "threat", THREAT_REACH, ("target",)),
+                                        ("aimed", "target", 0, insults),
+                                        ("denied", "negation", NEGATION_REACH, weighed),
+                                        ("reported", "report", 0, weighed)):
+        step = _marking(mark, opener, reach, symbols, marked)
         machine = compose(machine, step) if machine else step
         symbols = sorted({*symbols, *(out for _, out in step.arcs.values())})
     return machine
 
 
 def symbol_weight(symbol: str) -> float:
-    role, *marks = symbol.split("+")
-    weight = WEIGHTS.get(role, 0.0)
-    for mark in marks:
-        weight *= MARKS[mark]
+    weight = next((w for start, w in WEIGHTS.items() if symbol.startswith(start)), 0.0)
+    for mark in symbol.split("+"):
+        weight *= MARKS.get(mark, 1.0)
     return weight
 
 
@@ -118,20 +126,24 @@ def role_of(word: str, roles: dict[str, str]) -> str:
     return next((roles[s] for n in STEM_LENGTHS if (s := f"{word[:n]}*") in roles and len(word) >= n), _OTHER)
 
 
-def clause_weights(text: str, roles: dict[str, str], grammar: Transducer,
-                   trigger: re.Pattern[str]) -> float:
-    """The summed weight of all clauses of ``text`` that hold an insult or a threat."""
+def text_weight(text: str, roles: dict[str, str], grammar: Transducer, trigger: re.Pattern[str]) -> float:
+    """The summed weight of the different matches in ``text``, a word between its neighbours each.
+
+    Repeats of a match count once, at the heaviest reading; a long text is weighed by length.
+    """
     text = text.lower()
     if not trigger.search(text):
         return 0.0
-    total = 0.0
+    matches: dict[tuple[str, ...], float] = {}
     for clause in _CLAUSE.split(text):
         if trigger.search(clause):
-            state = 0
-            for word in _WORD.findall(clause):
+            state, words = 0, _WORD.findall(clause)
+            for i, word in enumerate(words):
                 state, symbol = grammar.arcs[state, role_of(word, roles)]
-                total += symbol_weight(symbol)
-    return total
+                if weight := symbol_weight(symbol):
+                    near = tuple(words[max(i - 1, 0):i + 2])
+                    matches[near] = max(weight, matches.get(near, 0.0))
+    return sum(matches.values()) / max(1.0, len(text) / FULL_LENGTH)
 
 
 def learned_insults(labelled: DataFrame) -> list[str]:
@@ -183,13 +195,13 @@ def _step(weight: float) -> int:
 
 def weigh(docs: DataFrame, roles: dict[str, str]) -> DataFrame:
     """``docs`` with ``text`` replaced by ``step``, its weight in halves."""
-    marked = sorted((w for w, role in roles.items() if role in WEIGHTS), key=lambda w: (-len(w), w))
+    marked = sorted((w for w, role in roles.items() if role in ("insult", "stem", "threat")), key=lambda w: (-len(w), w))
     trigger = re.compile(r"\b(?:" + "|".join(
         re.escape(w[:-1]) if w[-1] == "*" else rf"{re.escape(w)}\b" for w in marked) + ")")
     grammar = clause_grammar()
 
     def run(texts: list[str]) -> dict[str, object]:
-        return {"step": [_step(clause_weights(t, roles, grammar, trigger)) for t in texts]}
+        return {"step": [_step(text_weight(t, roles, grammar, trigger)) for t in texts]}
 
     return map_texts(docs, "text", "step int", run)
 
@@ -210,12 +222,13 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = FIT_DOCUMENTS)
     for row in (weigh(labelled, roles).groupBy("step")
                 .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")).collect()):
         found[row["step"]] = (row["bad"], row["n"])
-    # Where few documents have a weight, the share among all weighted ones fills in.
-    weighted = [v for step, v in found.items() if step]
-    usual = (sum(b for b, _ in weighted) + 1) / (sum(n for _, n in weighted) + 1)
+    # Where few documents have a weight, the share among those of up to that weight fills in.
     shares = [found[0][0] / max(found[0][1], 1)]
+    lighter_bad = lighter = 0
     for step in range(1, _STEPS + 1):
         bad, n = found[step]
+        lighter_bad, lighter = lighter_bad + bad, lighter + n
+        usual = (lighter_bad + 1) / (lighter + 1)
         shares.append(max(shares[-1], (bad + 2 * usual) / (n + 2)))
     return Model(roles, shares)
 
