@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from random import Random
 
 import corpus_pipeline
 from tillwave.llm import mixing, url_rules
@@ -94,6 +95,38 @@ def test_revisits_stand_for_the_latest_earlier_response(spark):
     assert resolve_revisits(frame.limit(0)).isEmpty()
 
 
+def test_spellings_of_addresses_headers_and_validators(spark):
+    at = [dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc) for day in (1, 2)]
+    rows = [(1, "http://a.org/%7Ex/%2fy%zz?q=%41", at[0], 200, {"ETag": '"1"', "etag": '"1"', "X": None}),
+            (2, "http://a.org/~x/%2Fy%zz?q=A", at[1], 304, {"Etag": 'W/"1"', "ETAG": 'W/"0"'}),
+            (3, "http://a.org/~x//y%zz?q=A", at[1], 304, {})]
+    frame = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, status int, headers map<string,string>")
+    found = {r["record_id"]: (r["refers_to"], r["outcome"], r["headers"]) for r in resolve_revisits(frame).collect()}
+    assert found == {2: (1, "resolved", {"etag": 'W/"1"'}), 3: (None, "missing", {})}
+
+
+def test_revisits_equal_a_search_through_all_responses(spark):
+    random = Random(7)
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, random.choice(["http://a.org/x", "http://A.org/x/", "http://b.org/"]),
+             start + dt.timedelta(hours=random.randrange(200)), random.choice([200, 304, 304]),
+             random.choice([{}, {"ETag": "1"}, {"etag": "W/1"}, {"ETag": "2"}])) for i in range(400)]
+    frame = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, status int, headers map<string,string>")
+    found = {r["record_id"]: (r["refers_to"], r["outcome"]) for r in resolve_revisits(frame).collect()}
+
+    def tag(headers):
+        return next((v.removeprefix("W/") for v in headers.values()), None)
+
+    for i, url, at, status, headers in rows:
+        if status == 304:
+            earlier = [(a, j, h) for j, u, a, s, h in rows if s == 200 and a < at and ("b.org" in u) == ("b.org" in url)]
+            _, source, stored = max(earlier, key=lambda e: e[:2], default=(None, None, {}))
+            changed = None not in (tag(headers), tag(stored)) and tag(headers) != tag(stored)
+            want = (None, "missing") if source is None else (None, "changed") if changed else (source, "resolved")
+            assert found.pop(i) == want
+    assert not found
+
+
 def test_every_stage_keeps_the_columns_and_takes_odd_rows(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for frame in (docs, docs.limit(0)):

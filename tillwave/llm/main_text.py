@@ -32,6 +32,11 @@ BOILERPLATE_WORDS = set("ad ads advert adverts advertisement banner breadcrumb b
                         "navigation newsletter notice overlay pagination popup promo promoted related "
                         "replies reply respond share sharing sidebar social sponsor sponsored subscribe "
                         "toolbar widget".split())
+# Words that a name may hold beside these: where a box stands, or what kind of box it is.
+BOX_WORDS = set("area article articles bar block blog body bottom box button buttons container content "
+                "element entry form global group icons inner item items js left link links list main message "
+                "outer page panel post posts primary right secondary section site slot stories text top "
+                "unit wrap wrapper".split())
 BLOCKS = set("address article blockquote body caption center dd details div dl dt fieldset figcaption figure "
              "h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr "
              "ul header".split()) | BOILERPLATE
@@ -44,6 +49,18 @@ _ENDS_SELF = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "
 _WORD_IN_NAME = re.compile(r"[a-z]+")
 
 
+def names_boilerplate(names: str) -> bool:
+    """Whether one of the ``names`` in a class, id or role says the element holds no article text.
+
+    ``site-footer`` does; ``has-sidebar``, ``ad-free`` and ``notice-period`` say something else.
+    """
+    for name in names.lower().split():
+        words = set(_WORD_IN_NAME.findall(name))
+        if words & BOILERPLATE_WORDS and words <= BOILERPLATE_WORDS | BOX_WORDS:
+            return True
+    return False
+
+
 class Element:
     """An element with what its subtree holds: characters, tags, and both inside links."""
 
@@ -77,10 +94,10 @@ class _Tree(HTMLParser):
             self._close("p", BLOCKS - {"p"})
         if tag in _ENDS_SELF:
             self._close(tag, _ENDS_SELF[tag])
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         inside = any(e.tag in ARTICLES for e in self.open) if tag in PAGE_HEADS else True
         skipped = (tag in BOILERPLATE or not inside or any(k == "hidden" for k, _ in attrs)
-                   or tag not in ARTICLES and not BOILERPLATE_WORDS.isdisjoint(_WORD_IN_NAME.findall(named)))
+                   or tag not in ARTICLES and names_boilerplate(named))
         element = Element(tag, skipped)
         self.open[-1].parts.append(element)
         if tag not in VOID:

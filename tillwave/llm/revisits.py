@@ -27,24 +27,41 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def canonical_url(url: Column) -> Column:
     """A key equal for the spellings of one address: without scheme, ``www.``, default port,
-    fragment and closing slash, the host in lower case. Null stays null."""
+    fragment and closing slash, the host in lower case, and only those characters
+    percent-encoded that need it. Null stays null."""
     bare = F.regexp_replace(url, r"(?s)^[A-Za-z][A-Za-z0-9+.-]*://|#.*$", "")
     host = F.translate(F.regexp_extract(bare, r"(?s)^[^/?]*", 0), _UPPER, _LOWER)
     host = F.regexp_replace(host, r"^www[0-9]*\.|:(80|443)$", "")
     path = F.regexp_replace(F.regexp_extract(bare, r"(?s)^[^/?]*(.*)$", 1), r"/+(?=\?|$)", "")
-    return F.concat(host, path)
+    return F.concat(host, _plain_encoding(path))
+
+
+def _plain_encoding(path: Column) -> Column:
+    """``path`` with letters, digits and ``-._~`` as themselves and other codes in upper case."""
+    def plain(part: Column, i: Column) -> Column:
+        code, rest = F.upper(F.substring(part, 1, 2)), F.substring(part, 3, 2 ** 31 - 1)
+        char = F.chr(F.conv(code, 16, 10).cast("long"))
+        return (F.when(i == 0, part).when(~part.rlike("^[0-9A-Fa-f]{2}"), F.concat(F.lit("%"), part))
+                .when(char.rlike("^[A-Za-z0-9._~-]$"), F.concat(char, rest))
+                .otherwise(F.concat(F.lit("%"), code, rest)))
+
+    return F.array_join(F.transform(F.split(path, "%"), plain), "")
 
 
 def _lower_names(headers: Column) -> Column:
-    """Headers as (name, value) pairs in order of lower-case name, the last of equal names."""
-    pairs = F.transform(F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>"))),
-                        lambda h: F.struct(F.lower(h["key"]).alias("name"), h["value"].alias("value")))
+    """Headers as (name, value) pairs in order of lower-case name, one of each name: that with
+    the largest value. Headers without a value are left out."""
+    entries = F.filter(F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>"))),
+                       lambda h: h["value"].isNotNull())
+    pairs = F.array_distinct(F.transform(
+        entries, lambda h: F.struct(F.lower(h["key"]).alias("name"), h["value"].alias("value"))))
     return F.array_sort(F.filter(pairs, lambda h: ~F.exists(
         pairs, lambda other: (other["name"] == h["name"]) & (other["value"] > h["value"]))))
 
 
-def _header(headers: Column, name: str) -> Column:
-    return F.get(F.filter(headers, lambda h: h["name"] == name), F.lit(0))["value"]
+def _validator(headers: Column, name: str) -> Column:
+    """A validator as a 304 response compares it: a weak ETag equals its strong form."""
+    return F.regexp_replace(F.get(F.filter(headers, lambda h: h["name"] == name), F.lit(0))["value"], r"^\s*W/", "")
 
 
 def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
@@ -74,7 +91,7 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
              .join(carried, ["page", "slice"], "left")
              .withColumn("source", F.coalesce("near", "carried")))
     stored = F.col("source.own")
-    differs = [_header(F.col("own"), v) != _header(stored, v) for v in VALIDATORS]
+    differs = [_validator(F.col("own"), v) != _validator(stored, v) for v in VALIDATORS]
     changed = F.coalesce(differs[0], F.lit(False)) | F.coalesce(differs[1], F.lit(False))
     outcome = F.when(F.col("source").isNull(), "missing").when(changed, "changed").otherwise("resolved")
     updates = F.filter("own", lambda h: ~h["name"].isin(*KEPT_HEADERS))

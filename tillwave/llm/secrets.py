@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,12 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+
 # window of 20 different characters has 4.32 bits, 20 random hexadecimal digits about 3.4.
 HEX_BITS = 3.0
 MIXED_BITS = 3.7
-# Random-looking strings that are no secrets: UUIDs, and names with file or web endings.
+# Random-looking strings that are no secrets: UUIDs, placeholders, and names in words with a
+# date or number. They suppress what lies within them, not what follows.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"(?i).*(example|placeholder|changeme|dummy|sample).*",
-    r"[A-Za-z]+([-_/][A-Za-z]+)*([-_/]?[0-9]{1,8})?",
-    r"[0-9]{4}-[0-9]{2}-[0-9]{2}.*",
+    r"(?i)[a-z_-]*(example|placeholder|changeme|dummy|sample)[a-z_-]*[0-9]{0,8}",
+    r"([0-9]{4}[-/][0-9]{2}[-/][0-9]{2}[-_/])?[A-Za-z]+([-_/][A-Za-z]+)*([-_/]?[0-9]{1,8}(?![A-Za-z0-9]))?",
 )
 MASK = "[secret]"
 
@@ -76,20 +77,37 @@ def random_stretches(candidate: str, window: int = WINDOW) -> list[tuple[int, in
     return found
 
 
+def _outside(known: list[tuple[int, int, int]], candidates: Iterator[re.Match[str]]) -> Iterator[tuple[int, int]]:
+    """What the ``known`` spans leave of each candidate, both in text order."""
+    i, covered = 0, 0
+    for m in candidates:
+        at = max(m.start(), covered)
+        while i < len(known) and known[i][0] < m.end():
+            if known[i][0] > at:
+                yield at, known[i][0]
+            covered = max(covered, known[i][1])
+            at = max(at, covered)
+            i += 1
+        if at < m.end():
+            yield at, m.end()
+
+
 def secret_spans(text: str, allowed: re.Pattern[str]) -> list[tuple[int, int, int]]:
     """(start, end, kind) of every secret in ``text``, in code points, in text order.
 
-    Random stretches inside a known shape, or in an allowed string, are not repeated.
+    Random stretches are looked for outside the known shapes, and dropped where an allowed
+    string holds them.
     """
     spans = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text)
              if m.end(2) - m.start(2) >= MIN_ASSIGNED]
     spans += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
-    known = sorted(spans)
-    for m in CANDIDATE.finditer(text):
-        if any(s < m.end() and m.start() < e for s, e, _ in known) or allowed.fullmatch(m[0]):
-            continue
-        spans += [(m.start() + s, m.start() + e, 3) for s, e in random_stretches(m[0])]
+    for start, end in _outside(sorted(spans), CANDIDATE.finditer(text)):
+        found = random_stretches(text[start:end]) if end - start >= WINDOW else []
+        if found:
+            harmless = [m.span() for m in allowed.finditer(text[start:end])]
+            spans += [(start + s, start + e, 3) for s, e in found
+                      if not any(a <= s and e <= b for a, b in harmless)]
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
 
