@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def folder_names(spark: SparkSession, path: str) -> list[str]:
@@ -18,3 +18,15 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.mkdirs(hadoop_path)
+
+
+def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Store what a stream's micro-batch gave; a repeated micro-batch replaces its own rows."""
+    rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id:012d}")
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of all stored micro-batches, with the number of each in ``batch``; none before the first."""
+    if not folder_names(spark, folder):
+        return spark.createDataFrame([], f"{schema}, batch long")
+    return spark.read.schema(f"{schema}, batch long").parquet(folder)

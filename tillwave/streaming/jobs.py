@@ -29,6 +29,7 @@ from tillwave.streaming.compaction import compact_archive
 from tillwave.streaming.dashboard import run_dashboard, start_publishing
 from tillwave.streaming.deliveries import start_deduplicated_archive
 from tillwave.streaming.recovery import start_continued_rollups
+from tillwave.streaming.refunds import RETURN_HOURS, read_matches, start_refund_matching
 from tillwave.streaming.totals import (
     DEFAULT_STATE_PARTITIONS,
     TOTALS_TOPICS,
@@ -46,6 +47,7 @@ from tillwave.streaming.triggers import (
     stop_midway,
     trigger_options,
 )
+from tillwave.streaming.visits import read_visits, start_visits
 
 SALES_TOPIC = "pos_transactions"
 MESSAGES = "transaction_messages"
@@ -279,6 +281,26 @@ def live_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_reports(spark, f"{layout.root}/reports")
 
 
+# ---------------------------------------------------------------- customers
+
+def customer_visits_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group each customer's sales on the stream into visits, pauses of up to half an hour
+    included; return the visits once the topic is consumed."""
+    work = new_work_dir(spark, "visits")
+    await_all(spark, [start_visits(spark, landed_sales_topic(tables_dir), f"{work}/slots",
+                                   f"{work}/checkpoints/visits", None)])
+    return read_visits(spark, f"{work}/slots")
+
+
+def match_refunds_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match each refund on the stream with the purchase it returns; return all refunds, those
+    without a purchase too."""
+    work = new_work_dir(spark, "refunds")
+    await_all(spark, [start_refund_matching(spark, landed_sales_topic(tables_dir), f"{work}/refunds",
+                                            f"{work}/checkpoints/refunds", None)])
+    return read_matches(spark, f"{work}/refunds")
+
+
 # ---------------------------------------------------------------- recovery and upkeep
 
 def reseed_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,6 +422,35 @@ QUALIFY value IS NULL OR coalesce("timestamp" - lag("timestamp") OVER (
 """
 DEDUPLICATED_TOTALS_STREAM_SQL = _totals_sql(decoded_sales_sql(f"({COUNTED_MESSAGES_SQL})", []))
 
+CUSTOMER_VISITS_STREAM_SQL = f"""
+WITH s AS (
+  SELECT customerId, transactionDate, totalPrice
+  FROM ({decoded_sales_sql(f"({COUNTED_MESSAGES_SQL})", [])})
+  WHERE customerId IS NOT NULL AND transactionDate IS NOT NULL),
+paused AS (
+  SELECT *, coalesce(transactionDate - lag(transactionDate) OVER (
+           PARTITION BY customerId ORDER BY transactionDate) > INTERVAL 30 MINUTE, true) AS begins
+  FROM s),
+numbered AS (
+  SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY customerId ORDER BY transactionDate) AS visit
+  FROM paused)
+SELECT customerId, min(transactionDate) AS visit_start, max(transactionDate) AS visit_end,
+       count(*) AS purchases, sum(totalPrice) AS total_sales
+FROM numbered GROUP BY customerId, visit
+"""
+
+MATCH_REFUNDS_STREAM_SQL = f"""
+WITH s AS ({decoded_sales_sql("transaction_messages", ["partition", "offset"])})
+SELECT r."partition", r."offset", r.transactionId, p.transactionId AS purchase_id,
+       p.transactionDate AS purchase_date
+FROM (SELECT * FROM s WHERE productQuantity < 0) r
+LEFT JOIN (SELECT * FROM s WHERE productQuantity > 0) p
+  ON p.customerId = r.customerId AND p.productId = r.productId
+ AND p.transactionDate BETWEEN r.transactionDate - INTERVAL {RETURN_HOURS} HOUR AND r.transactionDate
+QUALIFY row_number() OVER (PARTITION BY r."partition", r."offset"
+                           ORDER BY p.transactionDate DESC NULLS LAST, p.transactionId DESC NULLS LAST) = 1
+"""
+
 LIVE_DASHBOARD_SQL = f"""
 WITH totals AS (
   SELECT *, CASE WHEN report IN ('brand', 'payment')
