@@ -175,9 +175,24 @@ def test_shingles_of_texts_do_not_depend_on_their_neighbours():
     assert list(codes[1:3]) == list(codes[4:6]) == list(shingle_codes(["A, b; c d e f."])[0])
 
 
+def _contained(item, text):
+    size = min(len(words(item)), 5)
+    found = _shingles(item, size) & _shingles(text, size)
+    return len(found) >= 0.8 * len(_shingles(item, size))
+
+
+def test_short_items_are_found_in_long_documents(spark):
+    rng = random.Random(6)
+    items = [(i, " ".join(f"item{i}x{k}" for k in range(i % 7 + 1))) for i in range(700)]
+    docs = [(i, f"{_text(rng, rng.randrange(300))} {item} {_text(rng, 200)}") for i, item in items]
+    found = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    pairs = {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    assert all(d == i for d, i in pairs) and len(pairs) >= 0.99 * len(items)
+
+
 def test_leaks_equal_those_of_all_compared_pairs(spark):
     rng = random.Random(5)
-    items = [(i, _text(rng, n)) for i, n in enumerate([5, 9, 15, 40, 57, 130, 700])]
+    items = [(i, _text(rng, n)) for i, n in enumerate([5, 9, 15, 40, 57, 130, 700, 1, 2, 3, 4])]
     docs = []
     for i, (_, item) in enumerate(items):
         for place in (0, 37, 900):
@@ -185,9 +200,10 @@ def test_leaks_equal_those_of_all_compared_pairs(spark):
         half = item.split()[:len(item.split()) // 2]
         docs.append((len(docs), f"{_text(rng, 50)} {' '.join(half)} {_text(rng, 50)}"))
     docs += [(900, None), (901, ""), (902, items[3][1]), (902, items[3][1]), (None, items[4][1])]
-    items += [(90, None), (91, ""), (92, "four words are few")]
+    docs += [(903, "Stop"), (904, "go on, stop!"), (905, "on we go")]
+    items += [(90, None), (91, ""), (92, "?!"), (93, "stop"), (94, "go on")]
     want = {(d, i) for d, text in docs for i, item in items
-            if len(words(item or "")) >= 5 and len(_shingles(item) & _shingles(text)) >= 0.8 * len(_shingles(item))}
+            if words(item or "") and _contained(item, text or "")}
     frames = spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")
     found = [(r["doc_id"], r["item_id"]) for r in find_leaks(*frames).collect()]
     assert set(found) == want and len(found) == len(want)

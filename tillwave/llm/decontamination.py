@@ -5,7 +5,8 @@ of their shingles (five words each), and for every size class the documents are
 overlapping windows of twice that size. A short item then faces a window of like size
 instead of a long document, so its MinHash values agree with the window's at a rate that
 does not fall with the document's length. Windows that share a value with an item are
-checked exactly: the share of the item's shingles found there must reach 0.8.
+checked exactly: the share of the item's shingles found there must reach 0.8. Items of
+fewer than five words have no shingle; they are found as exact sequences of their words.
 """
 
 from __future__ import annotations
@@ -18,14 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwave.llm.frames import packed, stored, text_slices
-from tillwave.llm.shingles import minhashes, shingle_codes
+from tillwave.llm.shingles import SHINGLE_WORDS, minhashes, shingle_codes, words
 from tillwave.sources.tables import read_table
 
 CONTAINMENT = 0.8
 # An item contained at the threshold agrees with its window in about one value of five;
 # that none of 64 agrees happens about once in a million times.
 VALUES = 64
-SMALLEST_CLASS = 16
 # The filter that windows pass before any shuffle: 2^26 bits (8 MB) however many items
 # there are. Its words are gathered on the driver, at most 2^20 rows.
 FILTER_BITS = 26
@@ -33,8 +33,8 @@ _PROBES = (0, 32)
 
 
 def size_class(shingles: int) -> int:
-    """The smallest power of two that holds ``shingles``, 16 at least."""
-    return max(SMALLEST_CLASS, 1 << (shingles - 1).bit_length())
+    """The smallest power of two that holds ``shingles``."""
+    return 1 << (shingles - 1).bit_length()
 
 
 def _keys(values: np.ndarray, size: int) -> np.ndarray:
@@ -44,6 +44,11 @@ def _keys(values: np.ndarray, size: int) -> np.ndarray:
     return (keys ^ (keys >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def _sequence_keys(codes: np.ndarray, count: int) -> np.ndarray:
+    """64-bit keys of word sequences, apart from those of all size classes."""
+    return _keys(codes[:, None], (1 << 32) + count)[:, 0]
+
+
 def _positions(keys: np.ndarray) -> list[np.ndarray]:
     mask = np.uint64((1 << FILTER_BITS) - 1)
     return [(keys >> np.uint64(shift)) & mask for shift in _PROBES]
@@ -52,26 +57,33 @@ def _positions(keys: np.ndarray) -> list[np.ndarray]:
 def benchmark_signatures(items: DataFrame) -> DataFrame:
     """``item_id``, ``size`` (its class), ``shingles`` (distinct) and ``keys`` per item.
 
-    Null texts and texts under five words are left out: they are too short to tell a leak.
+    An item under five words has its number of words, negated, as class and their sequence as
+    its one shingle. Null texts and texts without a word are left out.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {"item_id": [], "size": [], "shingles": [], "keys": []}
             for item, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist()):
-                codes = np.unique(shingle_codes([text])[0])
-                size = size_class(len(codes))
-                values = minhashes(codes, np.array([0, len(codes)]), VALUES)
+                count = len(words(text or ""))
+                if not count:
+                    continue
+                codes = np.unique(shingle_codes([text], min(count, SHINGLE_WORDS))[0])
+                if count < SHINGLE_WORDS:
+                    size, keys = -count, _sequence_keys(codes, count)
+                else:
+                    size = size_class(len(codes))
+                    keys = _keys(minhashes(codes, np.array([0, len(codes)]), VALUES), size)[0]
                 rows["item_id"].append(item)
                 rows["size"].append(size)
                 rows["shingles"].append(codes.view(np.int64))
-                rows["keys"].append(_keys(values, size)[0].view(np.int64))
+                rows["keys"].append(keys.view(np.int64))
             yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([
                 ("item_id", pa.int64()), ("size", pa.int32()),
                 ("shingles", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))]))
 
-    long_enough = items.select("item_id", "text").where(F.col("text").rlike(r"(?U)(\w+\W+){4}\w"))
-    return long_enough.mapInArrow(sign, "item_id long, size int, shingles array<long>, keys array<long>")
+    return items.select("item_id", "text").mapInArrow(
+        sign, "item_id long, size int, shingles array<long>, keys array<long>")
 
 
 def _filter_bits(signatures: DataFrame) -> np.ndarray:
@@ -96,9 +108,21 @@ def _windows(codes: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarr
     return text, begin, np.minimum(begin + size, starts[text + 1])
 
 
+def _known(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which keys are in the filter."""
+    hits = np.ones(keys.shape, dtype=bool)
+    for at in _positions(keys):
+        hits &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1) > 0
+    return hits
+
+
 def suspect_windows(docs: DataFrame, sizes: list[int], bits: np.ndarray) -> DataFrame:
     """Windows of documents that may hold an item: ``row_key``, ``doc_id``, ``keys`` (those
-    in the filter) and ``shingles`` (of the window and one block on either side)."""
+    in the filter) and ``shingles`` (of the window and one block on either side).
+
+    For the classes of short items the window is the whole text, and ``shingles`` are its
+    word sequences in the filter.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +135,18 @@ def suspect_windows(docs: DataFrame, sizes: list[int], bits: np.ndarray) -> Data
                 codes, starts = shingle_codes([t or "" for t in texts[start:end]])
                 rows = {name: [] for name in schema.names}
                 values = None
-                for size in sizes:
+                for count in (-size for size in sizes if size < 0):
+                    sequences, first = shingle_codes([t or "" for t in texts[start:end]], count)
+                    keys = _sequence_keys(sequences, count)
+                    hits = np.flatnonzero(_known(keys, known))
+                    owner = np.searchsorted(first, hits, side="right") - 1
+                    for i in np.unique(owner):
+                        found = hits[owner == i]
+                        rows["row_key"].append(batch.column("row_key")[start + i].as_py())
+                        rows["doc_id"].append(batch.column("doc_id")[start + i].as_py())
+                        rows["keys"].append(np.unique(keys[found]).view(np.int64))
+                        rows["shingles"].append(np.unique(sequences[found]).view(np.int64))
+                for size in (size for size in sizes if size > 0):
                     text, begin, stop = _windows(codes, starts, size)
                     if not len(text):
                         break
@@ -120,9 +155,7 @@ def suspect_windows(docs: DataFrame, sizes: list[int], bits: np.ndarray) -> Data
                     paired = np.append(text[1:] == text[:-1], False)
                     values[:-1][paired[:-1]] = np.minimum(values[:-1], values[1:])[paired[:-1]]
                     keys = _keys(values, size)
-                    hits = np.ones(keys.shape, dtype=bool)
-                    for at in _positions(keys):
-                        hits &= (known[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1) > 0
+                    hits = _known(keys, known)
                     for i in np.flatnonzero(hits.any(axis=1)):
                         first, last = starts[text[i]], starts[text[i] + 1]
                         near = codes[max(first, begin[i] - size):min(last, begin[i] + 3 * size)]
@@ -141,7 +174,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = CONTAIN
     ``containment``, the largest share of the item's shingles found in one stretch.
 
     One row per document and item, repeated rows counting once. Null, empty and clean
-    documents give no row; case and punctuation do not count.
+    documents give no row; case and punctuation do not count. An item of one or two common
+    words is found in every text that holds them.
     """
     signatures = stored(benchmark_signatures(benchmark), "benchmark-signatures")
     sizes = sorted(r["size"] for r in signatures.select("size").distinct().collect())
