@@ -25,7 +25,8 @@ from tillwave.sources.tables import read_table
 # A fit reads at most this many documents of each language, picked by a hash of their id.
 FIT_DOCUMENTS = 250
 UNKNOWN = "und"
-# Words are labelled in chains of this many; a text's last chain may be shorter.
+# Words are labelled side by side in stretches of this many, which hand on what they know
+# of their neighbours; a text's last stretch may be shorter.
 CHAIN = 64
 NGRAMS = (2, 3, 4)
 NGRAM_SLOTS = 1 << 16
@@ -79,17 +80,52 @@ def word_scores(words: list[str], weights: np.ndarray) -> np.ndarray:
     return np.add.reduceat(weights[slots], starts, axis=0)
 
 
-def marginals(scores: np.ndarray, transitions: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _scaled(values: np.ndarray) -> np.ndarray:
+    return values / values.sum(axis=1, keepdims=True)
+
+
+def _neighbours(likely: np.ndarray, step: np.ndarray, present: np.ndarray,
+                follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before and after each chain say about its first and last word.
+
+    A chain passes on a product of matrices, one per word, so the chains of a text are joined
+    without going through their words again.
+    """
+    chains, length, count = likely.shape
+    passed = np.eye(count) * likely[:, 0, None]
+    for t in range(1, length):
+        ahead = (passed @ step) * likely[:, t, None]
+        passed = np.where(present[:, t, None, None], ahead / ahead.sum(axis=(1, 2), keepdims=True), passed)
+    before, after = np.ones((chains, count)), np.ones((chains, count))
+    number = np.arange(chains)
+    number -= np.maximum.accumulate(np.where(follows, 0, number))
+    # All texts' second chains, then their third ones, and so on; backwards for what comes after.
+    places = np.split(np.argsort(number, kind="stable"), np.cumsum(np.bincount(number))[:-1])[1:]
+    for at in places:
+        before[at] = _scaled(np.einsum("ci,cij->cj", before[at - 1], passed[at - 1]) @ step)
+    for at in reversed(places):
+        after[at - 1] = _scaled(np.einsum("cij,cj->ci", passed[at], after[at]) @ step.T)
+    return before, after
+
+
+def marginals(scores: np.ndarray, transitions: np.ndarray, present: np.ndarray,
+              follows: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over many chains at once.
 
-    ``scores`` is (chains, places, languages); ``present`` tells which places hold a word.
-    Returns each word's probability per language, and the expected number of transitions.
+    ``scores`` is (chains, places, languages); ``present`` tells which places hold a word, and
+    ``follows`` which chains go on with the text of the one before (none, if not given).
+    Returns each word's probability per language, and the expected number of transitions
+    within chains.
     """
     likely = np.exp(scores - scores.max(axis=2, keepdims=True))
     step = np.exp(transitions - transitions.max())
     forward = np.empty_like(likely)
     backward = np.ones_like(likely)
-    forward[:, 0] = likely[:, 0] / likely[:, 0].sum(axis=1, keepdims=True)
+    if follows is not None and follows.any():
+        before, backward[:, -1] = _neighbours(likely, step, present, follows)
+        forward[:, 0] = _scaled(before * likely[:, 0])
+    else:
+        forward[:, 0] = _scaled(likely[:, 0])
     for t in range(1, likely.shape[1]):
         ahead = (forward[:, t - 1] @ step) * likely[:, t]
         forward[:, t] = ahead / ahead.sum(axis=1, keepdims=True)
@@ -183,8 +219,10 @@ class Labeller:
         kinds = np.zeros(padded.sum(), dtype=np.int64)
         kinds[place] = self._look_up(list(chain.from_iterable(lists)))
         shape = (-1, CHAIN)
+        follows = np.ones(len(kinds) // CHAIN, dtype=bool)
+        follows[((np.cumsum(padded) - padded) // CHAIN)[counts > 0]] = False
         found, _ = marginals(self.scores[0][kinds].reshape(*shape, len(self.model.languages)),
-                             self.model.transitions, (kinds > 0).reshape(shape))
+                             self.model.transitions, (kinds > 0).reshape(shape), follows)
         return lists, found.reshape(-1, len(self.model.languages))[place]
 
 
