@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from random import Random
 
 import corpus_pipeline
@@ -73,6 +74,33 @@ def test_mined_rules_judge_the_other_urls(spark):
     assert found == {"http://other.net/de/5": "block", "http://other.net/fr/5": "allow"}
 
 
+def test_a_segment_deep_in_the_path_can_decide(spark):
+    urls = [f"http://s{i % 9}.com/{lang}/a/b/c/d/e/{word}/{i}" for i in range(90) for lang, word in (("de", "promo"), ("fr", "news"))]
+    urls += ["http://other.net/x/1/2/3/4/5/promo", "http://other.net/x/1/2/3/4/5/news"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r[0][-5:]: r[1] for r in url_rules.judge_urls(pages).where("rule is null").select("row.url", "verdict").collect()}
+    assert found == {"promo": "block", "/news": "allow"}
+
+
+def test_mined_rules_equal_those_of_counted_token_sets(spark):
+    rng = Random(4)
+    tokens = ["host:a", "host:b", "path0:x", "path1:y", "deep4:v", "deep5:w", "deep6:z"]
+    rows = [([t for t in tokens if rng.random() < 0.6], rng.choice(["allow", "block", "block"])) for _ in range(200)]
+    want = {}
+    for size in range(1, len(tokens) + 1):
+        for chosen in itertools.combinations(sorted(tokens), size):
+            verdicts = [v for have, v in rows if set(chosen) <= set(have)]
+            for verdict in set(verdicts):
+                n = verdicts.count(verdict)
+                if sum(t.startswith("deep") for t in chosen) <= 1 and n >= 0.05 * len(rows) and n >= 0.6 * len(verdicts):
+                    want[chosen, verdict] = (round(n / len(verdicts), 9), round(n / len(rows), 9))
+    labelled = spark.createDataFrame(rows, "tokens array<string>, verdict string")
+    found = url_rules.mine_rules(labelled, 0.05, 0.6).collect()
+    assert len(found) == len(want) > 20
+    assert {(tuple(r["antecedent"]), r["verdict"]): (round(r["confidence"], 9), round(r["support"], 9)) for r in found} == want
+    assert url_rules.mine_rules(labelled.limit(0)).isEmpty()
+
+
 def test_revisits_stand_for_the_latest_earlier_response(spark):
     def at(hours):
         return dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hours)

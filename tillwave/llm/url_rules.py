@@ -28,7 +28,8 @@ MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.6
 # For URLs without any matching rule.
 DEFAULT_VERDICT = "allow"
-# Tokens a URL contributes at most once each: host labels, and this many path segments.
+# Host labels and this many path segments are mined in any combination. A rule holds at most
+# one of the segments below them, which bounds its length however deep paths go.
 PATH_SEGMENTS = 4
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -58,12 +59,12 @@ def listed_rule(host: Column, path: Column,
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """Distinct tokens of a URL: host labels, and its first path segments with their
+    """Distinct tokens of a URL: host labels, and all path segments with their
     place, digits folded to ``0`` so that page numbers do not split a pattern."""
     labels = F.transform(F.split(host, r"\."), lambda t: F.concat(F.lit("host:"), t))
-    segments = F.slice(F.split(F.ltrim(path, F.lit("/")), "/"), 1, PATH_SEGMENTS)
+    segments = F.split(F.ltrim(path, F.lit("/")), "/")
     parts = F.transform(segments, lambda t, i: F.concat(
-        F.lit("path"), i.cast("string"), F.lit(":"), F.regexp_replace(t, "[0-9]+", "0")))
+        F.when(i < PATH_SEGMENTS, F.lit("path")).otherwise(F.lit("deep")), i.cast("string"), F.lit(":"), F.regexp_replace(t, "[0-9]+", "0")))
     return F.array_distinct(F.filter(F.concat(labels, parts), lambda t: ~F.endswith(t, F.lit(":"))))
 
 
@@ -72,18 +73,30 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
     """Association rules from ``tokens`` to ``verdict``: ``antecedent`` (sorted tokens),
     ``verdict``, ``confidence``, ``support``.
 
-    Every labelled URL counts. The number of rules depends on the support, not on the
+    Each deep path segment makes a further basket with the URL's other tokens, marked by a
+    plus sign. Sets with that segment are so counted once per URL, and their rules are exact;
+    sets of marked tokens alone are not, and are left to the URL's own basket. Every labelled URL counts. The number of rules depends on the support, not on the
     number of URLs. Without labelled URLs there are no rules.
     """
-    verdict = F.concat(F.lit("verdict="), F.col("verdict"))
-    baskets = labelled.select(F.array_append("tokens", verdict).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support,
+    def is_deep(token: Column) -> Column:
+        return F.startswith(token, F.lit("deep"))
+
+    deep = F.filter("tokens", is_deep)
+    own = F.array_append(F.filter("tokens", lambda t: ~is_deep(t)), F.concat(F.lit("verdict="), F.col("verdict")))
+    marked = F.transform(own, lambda t: F.concat(F.lit("+"), t))
+    baskets = labelled.select(F.explode(F.concat(
+        F.array(own), F.transform(deep, lambda t: F.array_append(marked, t)))).alias("items"))
+    urls, further = labelled.agg(F.count("*"), F.coalesce(F.sum(F.size(deep)), F.lit(0))).first()
+    share = urls / (urls + further) if urls else 1.0
+    model = FPGrowth(itemsCol="items", minSupport=min_support * share,
                      minConfidence=min_confidence).fit(baskets)
     target = F.element_at("consequent", 1)
+    counted = F.exists("antecedent", is_deep) | ~F.exists("antecedent", lambda t: F.startswith(t, F.lit("+")))
     return (model.associationRules
-            .where(F.startswith(target, F.lit("verdict=")))
-            .select(F.array_sort("antecedent").alias("antecedent"),
-                    F.substring_index(target, "=", -1).alias("verdict"), "confidence", "support"))
+            .where(F.ltrim(target, F.lit("+")).startswith("verdict=") & counted)
+            .select(F.array_sort(F.transform("antecedent", lambda t: F.ltrim(t, F.lit("+")))).alias("antecedent"),
+                    F.substring_index(target, "=", -1).alias("verdict"), "confidence",
+                    (F.col("support") / share).alias("support")))
 
 
 def match_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
