@@ -16,6 +16,7 @@ from tests.compare import assert_same_rows, duck, normalise
 from tillwave.operators import rollups
 from tillwave.operators.messages import decode_sales
 from tillwave.plans import archive_reports, changelog_reports, publishing
+from tillwave.sources import topics
 from tillwave.sources.tables import read_table, stream_path
 from tillwave.sources.topics import Topic, kafka_sink_options, kafka_source_options
 from tillwave.streaming import jobs, processing, refresh
@@ -191,3 +192,18 @@ def test_the_dashboard_is_the_same_for_any_batch_split(spark, odd, scratch):
     run_dashboard(spark, jobs.incoming_sales(spark, scratch), catalog, topic, layout, reports)
     doubled = {r[:2]: r[3] for r in _rows(changelog_reports.read_reports(spark, reports))}
     assert doubled == {r[:2]: 2 * r[3] for r in want}
+
+
+@pytest.mark.parametrize("name", [
+    "archive_compaction",
+])
+def test_a_large_replay_takes_more_files_but_not_more_batches(spark, odd, scratch, monkeypatch, name):
+    monkeypatch.setattr(topics, "FILE_BYTES", 100_000)
+    monkeypatch.setattr(jobs, "new_work_dir", lambda spark, job: scratch)
+    getattr(jobs, name)(spark, odd)
+    landed = spark.read.parquet(f"{scratch}/sales")
+    per_file = landed.groupBy(F.input_file_name()).agg(F.sum(F.octet_length("value")).alias("size"))
+    assert landed.count() == read_table(spark, odd, "transaction_messages").count()
+    assert per_file.agg(F.max("size")).first()[0] < 150_000
+    for commits in glob.glob(f"{scratch}/checkpoints/*/commits"):
+        assert 3 <= len([n for n in os.listdir(commits) if n.isdigit()]) <= jobs.REPLAY_SEGMENTS

@@ -13,6 +13,7 @@ writer and id, as a micro-batch replayed after a failure is, is never added twic
 
 from __future__ import annotations
 
+import math
 import uuid
 from dataclasses import dataclass, field
 
@@ -27,6 +28,10 @@ MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 # Offsets of one publish into a folder topic: the publish's number in the high bits,
 # the row's position within its writing task in the low 33 bits.
 _ROW_BITS = 33
+# Most bytes of messages in one file of a landed segment; a task sorts and writes one file.
+FILE_BYTES = 32 * 1024 * 1024
+# What a message takes beside its key and value.
+_ENVELOPE_BYTES = 100
 
 
 def kafka_source_options(bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
@@ -146,16 +151,23 @@ def envelope(messages: DataFrame, topic: str, number: int) -> DataFrame:
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
 
 
+def segment_file_count(messages: DataFrame, segments: int) -> int:
+    """How many files each of ``segments`` like parts of a message table needs, by its size."""
+    payload = [F.coalesce(F.octet_length(name), F.lit(0)) for name in ("key", "value")]
+    size = messages.agg(F.sum(payload[0] + payload[1] + F.lit(_ENVELOPE_BYTES))).first()[0] or 0
+    return max(1, math.ceil(size / segments / FILE_BYTES))
+
+
 def land_segments(messages: DataFrame, folder: str, segments: int, segment: Column,
                   publish_id: int = 0, files_per_segment: int = 1) -> None:
-    """Land a message table into ``folder`` in files of one ``segment`` value each.
+    """Land a message table into ``folder`` in files of one ``segment`` number each.
 
-    About ``files_per_segment`` tasks share a segment, dealt by offset; a stream over the
-    folder with that many files per trigger takes about one segment per micro-batch, which
-    replays the table in a chosen order and batch split. The message columns are kept as
-    they are; an existing publish is never replaced.
+    ``files_per_segment`` tasks share a segment, dealt by offset, and write one file each; a
+    stream over the folder with that many files per trigger takes about one segment's worth
+    per micro-batch, which replays the table in a chosen order and batch split. The message
+    columns are kept as they are; an existing publish is never replaced.
     """
-    staged = messages.select(*MESSAGE_COLUMNS, segment.alias("segment"))
-    part = F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_segment))
-    (staged.repartition(segments * files_per_segment, "segment", part)
+    staged = messages.select(*MESSAGE_COLUMNS, segment.cast("int").alias("segment"))
+    part = F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_segment)).cast("int")
+    (staged.repartitionById(segments * files_per_segment, F.col("segment") * files_per_segment + part)
      .write.mode("errorifexists").partitionBy("segment").parquet(f"{folder}/batch={publish_id:012d}"))
