@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["product_catalog", "transaction_messages", "sale_archive", "unpriced_sales",
-          "rollup_messages"]
+          "rollup_messages", "documents", "labels"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
